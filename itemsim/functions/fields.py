@@ -13,6 +13,9 @@ FIELD_SEPARATOR = "::"
 # (``$`` in Java regexes would accept one before the end).
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
+# An even run of colons closing the line: trailing empty fields only.
+TRAILING_EMPTY_FIELDS = r"(?<!:)(?:::)+\z"
+
 # A whole field made only of decimal digits (stored counts, numeric ids).
 DIGITS_TEXT = r"^[0-9]+\z"
 
@@ -25,14 +28,13 @@ def split_fields(value: Column | str) -> Column:
     """Split a line on ``::`` and drop trailing empty fields.
 
     Inner empty fields are kept (``a::::G`` gives ``[a, "", G]``); trailing ones
-    are removed (``a::b::`` gives ``[a, b]``), and a line of only empty fields
-    gives an empty array.  Spark's ``split`` keeps trailing empties, so the
-    array is sliced up to its last non-empty element.
+    are removed (``a::b::`` gives ``[a, b]``).  Separators match left to right,
+    so a closing run of colons holds only empty fields when its length is
+    even (``a:::`` ends in the field ``:``); such a run is cut before
+    splitting, because Spark's ``split`` keeps trailing empty fields.
     """
-    parts = F.split(_col(value), FIELD_SEPARATOR, -1)
-    from_end = F.array_position(F.reverse(F.transform(parts, lambda x: x != F.lit(""))), True)
-    keep = F.when(from_end == 0, F.lit(0)).otherwise(F.size(parts) - from_end + 1)
-    return F.slice(parts, 1, keep)
+    trimmed = F.regexp_replace(_col(value), TRAILING_EMPTY_FIELDS, "")
+    return F.split(trimmed, FIELD_SEPARATOR, -1)
 
 
 def field(fields: Column, position: int) -> Column:

@@ -42,6 +42,23 @@ def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_ratings_from_lines(read_table(spark, tables_dir, "rating_lines"))
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it as read back.
+
+    Used where a job reads the same intermediate table several times (the
+    current ratings feed the pair join, the per-user split sizes and the
+    item counts): the parse and deduplication then run once, and the
+    lineage is cut at a durable copy in the shared folder.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stored_current_ratings(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    """The current ratings of the rating log, written once under ``run_dir``."""
+    return materialize(current_ratings(spark, tables_dir), f"{run_dir}/current_ratings")
+
+
 def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_from_lines(read_table(spark, tables_dir, "movie_lines"))
 

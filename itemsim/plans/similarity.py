@@ -15,7 +15,8 @@ from itemsim.operators import layouts, similarity as sim, stats
 from itemsim.operators.pairs import corating_pairs as pair_rows, pair_moments as moments_of
 from itemsim.plans.ingest import (
     CURRENT_RATINGS_SQL,
-    current_ratings,
+    materialize,
+    stored_current_ratings,
     load_movie_catalog_into,
     load_rating_log_into,
 )
@@ -30,6 +31,11 @@ LAUNCH_SET = "launch"
 PAIR_ORDER = ["item_a", "item_b"]
 
 
+def job_ratings(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Current ratings of the rating log, written once for a job that reads them repeatedly."""
+    return stored_current_ratings(spark, tables_dir, new_run_dir(spark, label))
+
+
 def launch_anchors(spark: SparkSession, tables_dir: str, support_override: int | None = None) -> DataFrame:
     return sim.anchor_table(
         read_table(spark, tables_dir, "anchor_sets"), LAUNCH_SET, support_override=support_override
@@ -38,76 +44,76 @@ def launch_anchors(spark: SparkSession, tables_dir: str, support_override: int |
 
 def corating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's pairs of distinct rated items with both ratings."""
-    return pair_rows(current_ratings(spark, tables_dir))
+    return pair_rows(job_ratings(spark, tables_dir, "corating-pairs"))
 
 
 def pair_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact co-rater count and rating sums per co-rated pair."""
-    return moments_of(pair_rows(current_ratings(spark, tables_dir)))
+    return moments_of(pair_rows(job_ratings(spark, tables_dir, "pair-moments")))
 
 
 def pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation per co-rated pair (0 when undefined)."""
-    return sim.item_similarity_basic(current_ratings(spark, tables_dir)).select("item_a", "item_b", "pearson", "n")
+    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "pearson-similarity")).select("item_a", "item_b", "pearson", "n")
 
 
 def cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of co-raters' raw ratings per co-rated pair."""
-    return sim.item_similarity_basic(current_ratings(spark, tables_dir)).select("item_a", "item_b", "cosine", "n")
+    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "cosine-similarity")).select("item_a", "item_b", "cosine", "n")
 
 
 def jaccard_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaccard overlap of rater sets per co-rated pair."""
-    return sim.all_pairs_similarity(current_ratings(spark, tables_dir)).select(
+    return sim.all_pairs_similarity(job_ratings(spark, tables_dir, "jaccard-similarity")).select(
         "item_a", "item_b", "jaccard", "n", "n_a", "n_b"
     )
 
 
 def all_pairs_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson, cosine, Jaccard and support for every co-rated pair."""
-    return sim.all_pairs_similarity(current_ratings(spark, tables_dir))
+    return sim.all_pairs_similarity(job_ratings(spark, tables_dir, "all-pairs-similarity"))
 
 
 def filter_anchor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-rated pairs led by a launch anchor, with their co-rater count."""
-    moments = sim.anchored_moments(current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir))
+    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-anchor-items"), launch_anchors(spark, tables_dir))
     return moments.select("item_a", "item_b", "n")
 
 
 def filter_min_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Launch-anchor pairs with at least their anchor's required co-raters."""
-    moments = sim.anchored_moments(current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir))
+    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-min-support"), launch_anchors(spark, tables_dir))
     return moments.where(F.col("n") >= F.col("min_support")).select("item_a", "item_b", "n")
 
 
 def item_similarity_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine, Pearson and support for launch-anchor pairs, no threshold."""
-    return sim.item_similarity_basic(current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir))
+    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "item-similarity-basic"), launch_anchors(spark, tables_dir))
 
 
 def item_similarity_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard report: all scores and counts for launch-anchor pairs meeting their threshold."""
-    return sim.item_similarity_full(current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir))
+    return sim.item_similarity_full(job_ratings(spark, tables_dir, "item-similarity-full"), launch_anchors(spark, tables_dir))
 
 
 def item_similarity_full_min2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard report with at least two co-raters for every anchor."""
     return sim.item_similarity_full(
-        current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir, support_override=2)
+        job_ratings(spark, tables_dir, "item-similarity-full-min2"), launch_anchors(spark, tables_dir, support_override=2)
     )
 
 
 def anchor_similarity_either_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every neighbour of each launch anchor, the anchor always first."""
     return sim.item_similarity_full(
-        current_ratings(spark, tables_dir), launch_anchors(spark, tables_dir), side="either"
+        job_ratings(spark, tables_dir, "anchor-similarity-either-side"), launch_anchors(spark, tables_dir), side="either"
     )
 
 
 def anchor_set_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard report for every named anchor list at once, tagged with its name."""
     anchors = sim.anchor_table(read_table(spark, tables_dir, "anchor_sets"), set_name=None)
-    return sim.anchored_similarity(current_ratings(spark, tables_dir), anchors)
+    return sim.anchored_similarity(job_ratings(spark, tables_dir, "anchor-set-similarity"), anchors)
 
 
 def _render(rows: DataFrame, layout: str) -> DataFrame:
@@ -151,7 +157,8 @@ def save_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basic_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine and Pearson for launch-anchor pairs from the rating store, records written."""
     run = new_run_dir(spark, "basic-job")
-    rows = sim.item_similarity_basic(store_ratings(spark, tables_dir), launch_anchors(spark, tables_dir))
+    ratings = materialize(store_ratings(spark, tables_dir), f"{run}/store_ratings")
+    rows = sim.item_similarity_basic(ratings, launch_anchors(spark, tables_dir))
     saved = write_sorted_parquet(rows, f"{run}/similarities", PAIR_ORDER)
     write_sorted_lines(layouts.basic_records(saved), f"{run}/records", PAIR_ORDER)
     return saved
@@ -161,9 +168,8 @@ def full_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All scores for launch-anchor pairs from the keyed stores, with stored counts; records and report written."""
     run = new_run_dir(spark, "full-job")
     counts = stored_item_counts(read_table(spark, tables_dir, "movie_store"))
-    rows = sim.item_similarity_full(
-        store_ratings(spark, tables_dir), launch_anchors(spark, tables_dir), item_counts=counts
-    )
+    ratings = materialize(store_ratings(spark, tables_dir), f"{run}/store_ratings")
+    rows = sim.item_similarity_full(ratings, launch_anchors(spark, tables_dir), item_counts=counts)
     saved = write_sorted_parquet(rows, f"{run}/similarities", PAIR_ORDER)
     write_sorted_lines(layouts.full_records(saved), f"{run}/records", PAIR_ORDER)
     write_sorted_lines(layouts.full_reports(saved), f"{run}/report", PAIR_ORDER)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.fields import field, int32_or_null, split_fields
+from itemsim.sources.tables import spread
 
 # Quarantine reasons for rating lines.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -34,25 +35,38 @@ class MalformedLinesError(ValueError):
     """Raised when a load with ``on_error='fail'`` meets invalid lines."""
 
 
+def _split_once(lines: DataFrame) -> DataFrame:
+    """``(line_no, value, _fields)`` with each line split exactly once.
+
+    The split is produced by a one-row generator: filters on the fields can
+    then not be pushed below it, where the optimizer would inline the split
+    (and its regular expression) once per reference.
+    """
+    return spread(lines, "line_no").select(
+        "line_no", "value", F.inline(F.array(F.struct(split_fields("value").alias("_fields"))))
+    )
+
+
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and a ``reason`` (NULL when valid).
 
     Output: ``line_no, value, user_id, item_id, rating, reason``.
     """
-    fields = split_fields("value")
-    rating = int32_or_null(field(fields, 3))
-    reason = (
-        F.when(F.size(fields) < 3, F.lit(TOO_FEW_FIELDS))
-        .when(rating.isNull(), F.lit(BAD_RATING))
-    )
-    return lines.select(
+    split = _split_once(lines)
+    fields = F.col("_fields")
+    typed = split.select(
         "line_no",
         "value",
         field(fields, 1).alias("user_id"),
         field(fields, 2).alias("item_id"),
-        rating.alias("rating"),
-        reason.alias("reason"),
+        int32_or_null(field(fields, 3)).alias("rating"),
+        F.size(fields).alias("_n"),
+    )
+    reason = (
+        F.when(F.col("_n") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("rating").isNull(), F.lit(BAD_RATING))
     )
+    return typed.select("line_no", "value", "user_id", "item_id", "rating", reason.alias("reason"))
 
 
 def classify_movie_lines(lines: DataFrame) -> DataFrame:
@@ -60,9 +74,10 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
 
     Output: ``line_no, value, item_id, title, genres, valid``.
     """
-    fields = split_fields("value")
+    split = _split_once(lines)
+    fields = F.col("_fields")
     n = F.size(fields)
-    return lines.select(
+    return split.select(
         "line_no",
         "value",
         field(fields, 1).alias("item_id"),

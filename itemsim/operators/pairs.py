@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.joins import broadcast_if_small
+from itemsim.sources.tables import shared_dir
 
 # Ratings per user and side above which the user's pair rows are split.
 DEFAULT_CELL_ROWS = 2048
@@ -38,26 +39,28 @@ def _splits(k: F.Column, cell_rows: int) -> F.Column:
 
 
 def _heavy_users(lead: DataFrame, partner: DataFrame | None, cell_rows: int) -> DataFrame:
-    """``(user_id, _lead_splits, _partner_splits)`` for users that need splitting."""
+    """``(user_id, _lead_splits, _partner_splits)`` for users that need splitting.
+
+    One partial aggregation per side counts each user's ratings; only users
+    above ``cell_rows`` on some side are kept, so the table holds at most
+    (ratings / cell_rows) rows.
+    """
     if partner is None:
         k = lead.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-        heavy = k.where(F.col("k") > cell_rows).select(
-            "user_id", _splits(F.col("k"), cell_rows).alias(_LEAD_SPLITS),
+        return k.where(F.col("k") > cell_rows).select(
+            "user_id",
+            _splits(F.col("k"), cell_rows).alias(_LEAD_SPLITS),
             _splits(F.col("k"), cell_rows).alias(_PARTNER_SPLITS),
         )
-    else:
-        kl = lead.groupBy("user_id").agg(F.count(F.lit(1)).alias("kl"))
-        kp = partner.groupBy("user_id").agg(F.count(F.lit(1)).alias("kp"))
-        heavy = (
-            kp.join(kl, "user_id", "left")
-            .where((F.col("kp") > cell_rows) | (F.coalesce("kl", F.lit(0)) > cell_rows))
-            .select(
-                "user_id",
-                _splits(F.coalesce("kl", F.lit(0)), cell_rows).alias(_LEAD_SPLITS),
-                _splits(F.col("kp"), cell_rows).alias(_PARTNER_SPLITS),
-            )
-        )
-    return heavy
+    sides = lead.select("user_id", F.lit(1).alias("_l"), F.lit(0).alias("_p")).unionByName(
+        partner.select("user_id", F.lit(0).alias("_l"), F.lit(1).alias("_p"))
+    )
+    k = sides.groupBy("user_id").agg(F.sum("_l").alias("kl"), F.sum("_p").alias("kp"))
+    return k.where((F.col("kl") > cell_rows) | (F.col("kp") > cell_rows)).select(
+        "user_id",
+        _splits(F.col("kl"), cell_rows).alias(_LEAD_SPLITS),
+        _splits(F.col("kp"), cell_rows).alias(_PARTNER_SPLITS),
+    )
 
 
 def _with_splits(df: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -97,7 +100,10 @@ def pair_join(
     """
     if side not in SIDES:
         raise ValueError(f"side must be one of {SIDES}, not {side!r}")
-    heavy = broadcast_if_small(_heavy_users(lead, partner, cell_rows))
+    # The heavy-user table is small and read by both sides: checkpoint it once
+    # (to the shared checkpoint folder) so its count and both joins read files.
+    shared_dir(lead.sparkSession)
+    heavy = broadcast_if_small(_heavy_users(lead, partner, cell_rows).checkpoint(eager=True))
     other = lead if partner is None else partner
 
     a = (

@@ -126,6 +126,11 @@ ITEM_RATING_COUNT_SQL = f"""
 SELECT item_id, count(*) AS rating_count FROM ({CURRENT_RATINGS_SQL}) GROUP BY item_id
 """
 
+ITEM_STATS_SQL = f"""
+SELECT item_id, count(*) AS rating_count, CAST(sum(rating) AS DOUBLE) / count(*) AS mean_rating
+FROM ({CURRENT_RATINGS_SQL}) GROUP BY item_id
+"""
+
 USER_RATING_ACTIVITY_SQL = f"""
 SELECT user_id, count(*) AS ratings, CAST(count(*) * (count(*) - 1) / 2 AS BIGINT) AS pair_rows
 FROM ({CURRENT_RATINGS_SQL}) GROUP BY user_id

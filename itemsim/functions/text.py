@@ -88,26 +88,30 @@ def with_shortest_double_text(df: DataFrame, source: str, target: str) -> DataFr
 def fixed4_text(value: Column | str) -> Column:
     x = _col(value).cast("double")
     a = F.abs(x)
-    p = a * F.lit(10000.0)
-    # Exact error of the product a*10000 (Dekker's two-product): the product
-    # rounded to double is p, and the true product is p + err.
-    c = a * F.lit(_SPLITTER)
-    hi = c - (c - a)
-    lo = a - hi
+    # Whole part as an exact long and fractional part by exact subtraction;
+    # only the fraction is rounded.
+    whole0 = F.floor(a)
+    frac = a - whole0.cast("double")
+    p = frac * F.lit(10000.0)
+    # Exact error of the product frac*10000 (Dekker's two-product): the
+    # product rounded to double is p, and the true product is p + err.
+    c = frac * F.lit(_SPLITTER)
+    hi = c - (c - frac)
+    lo = frac - hi
     err = (hi * F.lit(10000.0) - p) + lo * F.lit(10000.0)
     g = p + F.lit(0.5)
     down = F.floor(g)
     # p + 0.5 landing exactly on an integer is a tie only when the true
     # product is not below it.
     units = F.when((g == down) & (err < 0), down - 1).otherwise(down)
-    whole = F.floor(units / F.lit(10000)).cast("bigint")
-    frac = F.lpad((units % F.lit(10000)).cast("string"), 4, "0")
+    whole = whole0 + F.when(units >= 10000, F.lit(1)).otherwise(F.lit(0))
+    units = F.when(units >= 10000, units - 10000).otherwise(units)
+    frac_text = F.lpad(units.cast("string"), 4, "0")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    text = F.concat(sign, whole.cast("string"), F.lit("."), frac)
-    # From 1e11 up the unit count passes 2**53 and the exact path no longer
-    # holds; the formatter's own rounding is used there.
+    text = F.concat(sign, whole.cast("string"), F.lit("."), frac_text)
+    # Beyond the long range the value is an integer far past any score.
     return (
         F.when(x.isNull() | F.isnan(x), F.lit("NaN"))
-        .when(a >= F.lit(1e11), F.format_string("%.4f", x))
+        .when(a >= F.lit(9.2e18), F.format_string("%.4f", x))
         .otherwise(text)
     )

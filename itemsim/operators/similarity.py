@@ -20,6 +20,7 @@ from itemsim.functions.scores import cosine, jaccard, pearson
 from itemsim.operators.joins import broadcast_if_small
 from itemsim.operators.pairs import DEFAULT_CELL_ROWS, pair_join, pair_moments
 from itemsim.operators.stats import item_rating_count
+from itemsim.sources.tables import shared_dir
 
 SIMILARITY_COLUMNS = ("item_a", "item_b", "pearson", "cosine", "jaccard", "n", "n_a", "n_b")
 BASIC_COLUMNS = ("item_a", "item_b", "cosine", "pearson", "n")
@@ -72,25 +73,50 @@ def anchored_moments(
     anchors: DataFrame,
     side: str = "first",
     cell_rows: int = DEFAULT_CELL_ROWS,
+    anchor_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Moments of pairs led by an anchor: ``(set_name, item_a, item_b, min_support, n, ...)``.
 
     The anchor table is joined to the ratings before pairing, so only lead
     ratings of anchors enter the self-join.  With ``side='first'`` a pair is
     led when its smaller id is the anchor; with ``'either'`` every neighbour
-    of the anchor is paired, the anchor always in ``item_a``.
+    of the anchor is paired, the anchor always in ``item_a``.  Columns of
+    ``anchors`` named in ``anchor_extra`` travel with the lead rows and are
+    kept in the result.
     """
     r = ratings.select("user_id", "item_id", "rating")
-    lead = r.join(broadcast_if_small(anchors.select("set_name", "item_id", "min_support")), "item_id")
-    pairs = pair_join(lead, r, side=side, lead_extra=("set_name", "min_support"), cell_rows=cell_rows)
-    return pair_moments(pairs, keys=("set_name", "item_a", "item_b", "min_support"))
+    carried = ("set_name", "min_support", *anchor_extra)
+    lead = r.join(broadcast_if_small(anchors.select("item_id", *carried)), "item_id")
+    pairs = pair_join(lead, r, side=side, lead_extra=carried, cell_rows=cell_rows)
+    return pair_moments(pairs, keys=("set_name", "item_a", "item_b", *carried[1:]))
 
 
-def _attach_counts(moments: DataFrame, counts: DataFrame) -> DataFrame:
-    c = counts.select("item_id", "rating_count")
-    ca = c.select(F.col("item_id").alias("item_a"), F.col("rating_count").alias("n_a"))
-    cb = c.select(F.col("item_id").alias("item_b"), F.col("rating_count").alias("n_b"))
-    return moments.join(ca, "item_a", "left").join(cb, "item_b", "left")
+def fresh_item_counts(ratings: DataFrame) -> DataFrame:
+    """``(item_id, rating_count)`` of ``ratings``, computed once and checkpointed.
+
+    The counts feed two joins and a size check; the checkpoint (in the shared
+    checkpoint folder) lets all three read one small result instead of
+    aggregating the ratings again each time.
+    """
+    shared_dir(ratings.sparkSession)
+    return item_rating_count(ratings.select("item_id")).checkpoint(eager=True)
+
+
+def _anchors_with_counts(anchors: DataFrame, counts: DataFrame) -> DataFrame:
+    """Anchor rows with the anchor's own count as ``n_a`` (NULL when it has none)."""
+    c = counts.select("item_id", F.col("rating_count").alias("n_a"))
+    return anchors.select("set_name", "item_id", "min_support").join(c, "item_id", "left")
+
+
+def _attach_partner_counts(moments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_b``: the count of ``item_b``.
+
+    Each ``item_b`` appears at most once per anchor, so this join has no hot
+    key even when the anchors are few; the counts are broadcast when their
+    measured size allows.
+    """
+    cb = counts.select(F.col("item_id").alias("item_b"), F.col("rating_count").alias("n_b"))
+    return moments.join(broadcast_if_small(cb), "item_b", "left")
 
 
 def anchored_similarity(
@@ -104,13 +130,16 @@ def anchored_similarity(
     """Full scores for anchor-led pairs, tagged with ``set_name``.
 
     ``item_counts`` (``item_id, rating_count``) supplies ``n_a``/``n_b``;
-    by default they are recounted from ``ratings`` before any filter.
+    by default they are recounted from ``ratings`` before any filter.  The
+    anchor's count ``n_a`` is attached to the small anchor table and carried
+    through the pair join, so no join is keyed on the few anchor ids.
     """
-    moments = anchored_moments(ratings, anchors, side=side, cell_rows=cell_rows)
+    counts = item_counts if item_counts is not None else fresh_item_counts(ratings)
+    led = _anchors_with_counts(anchors, counts)
+    moments = anchored_moments(ratings, led, side=side, cell_rows=cell_rows, anchor_extra=("n_a",))
     if apply_support:
         moments = moments.where(F.col("n") >= F.col("min_support"))
-    counts = item_counts if item_counts is not None else item_rating_count(ratings)
-    scored = add_scores(_attach_counts(moments, counts))
+    scored = add_scores(_attach_partner_counts(moments, counts))
     return scored.select("set_name", *SIMILARITY_COLUMNS)
 
 
@@ -145,7 +174,7 @@ def all_pairs_similarity(
     travel through the pair aggregation as part of its key.
     """
     r = ratings.select("user_id", "item_id", "rating")
-    counts = item_counts if item_counts is not None else item_rating_count(r)
+    counts = item_counts if item_counts is not None else fresh_item_counts(r)
     counted = r.join(broadcast_if_small(counts.select("item_id", "rating_count")), "item_id", "left")
     pairs = pair_join(
         counted.withColumnRenamed("rating_count", "n_a"),

@@ -38,9 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    named = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if named:
+        # Named in the session but not yet registered with the context.
+        sc.setCheckpointDir(named)
+        return (sc.getCheckpointDir() or named).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="itemsim-")

@@ -7,6 +7,7 @@ that the per-user grid split is exercised with a small cell size.
 import itertools
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,38 @@ def test_pair_join_rejects_unknown_side(spark, ratings):
     with pytest.raises(ValueError):
         pair_join(ratings, side="both")
     assert F is not None
+
+
+def test_no_join_is_keyed_on_the_anchor_column(spark, ratings):
+    # With automatic broadcasts off, a join on item_a would become a shuffle
+    # join whose few anchor keys put every pair row into a handful of tasks.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sim.item_similarity_full(ratings, sim.anchor_ids(["0000003", "0000017"]))
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert not re.search(r"Join \w+, \(item_a#\d+ = ", plan)
+    assert not re.search(r"= item_a#\d+\)", plan)
+
+
+def test_stored_counts_with_gaps(spark, ratings):
+    anchors = sim.anchor_ids(["0000003", "0000017"])
+    fresh = {r.item_id: r.rating_count for r in sim.fresh_item_counts(ratings).collect()}
+    # Stored counts: anchor 0000017 and item 0000005 have none, the rest are doubled.
+    stored = spark.createDataFrame(
+        [(i, 2 * c) for i, c in fresh.items() if i not in ("0000017", "0000005")],
+        "item_id string, rating_count bigint",
+    )
+    rows = sim.item_similarity_full(ratings, anchors, item_counts=stored).collect()
+    assert rows
+    for r in rows:
+        missing = ("0000017", "0000005")
+        want_a = None if r.item_a in missing else 2 * fresh[r.item_a]
+        want_b = None if r.item_b in missing else 2 * fresh[r.item_b]
+        assert (r.n_a, r.n_b) == (want_a, want_b)
+        if want_a is None or want_b is None:
+            assert r.jaccard is None
+        else:
+            assert r.jaccard == pytest.approx(r.n / (want_a + want_b - r.n))

@@ -68,27 +68,42 @@ def add_scores(moments: DataFrame) -> DataFrame:
     return out
 
 
+def distinct_anchors(anchors: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row per anchor id: ``(item_id, min_support[, n_a])``.
+
+    An anchor held by several lists keeps its smallest threshold, the least
+    any of its lists asks for; each list's own threshold is applied after
+    scoring.  With ``counts`` the anchor's own count is attached as ``n_a``.
+    """
+    out = anchors.groupBy("item_id").agg(F.min("min_support").alias("min_support"))
+    if counts is not None:
+        out = out.join(counts.select("item_id", F.col("rating_count").alias("n_a")), "item_id", "left")
+    return out
+
+
 def anchored_moments(
     ratings: DataFrame,
     anchors: DataFrame,
     side: str = "first",
     cell_rows: int = DEFAULT_CELL_ROWS,
-    anchor_extra: tuple[str, ...] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Moments of pairs led by an anchor: ``(set_name, item_a, item_b, min_support, n, ...)``.
+    """Moments of pairs led by an anchor: ``(item_a, item_b, min_support[, n_a], n, ...)``.
 
     The anchor table is joined to the ratings before pairing, so only lead
-    ratings of anchors enter the self-join.  With ``side='first'`` a pair is
-    led when its smaller id is the anchor; with ``'either'`` every neighbour
-    of the anchor is paired, the anchor always in ``item_a``.  Columns of
-    ``anchors`` named in ``anchor_extra`` travel with the lead rows and are
-    kept in the result.
+    ratings of anchors enter the self-join.  Each anchor id is paired once,
+    however many lists hold it (see :func:`distinct_anchors`).  With
+    ``side='first'`` a pair is led when its smaller id is the anchor; with
+    ``'either'`` every neighbour of the anchor is paired, the anchor always in
+    ``item_a``.  With ``counts`` the anchor's count ``n_a`` travels with the
+    lead rows, so no later join is keyed on the few anchor ids.
     """
     r = ratings.select("user_id", "item_id", "rating")
-    carried = ("set_name", "min_support", *anchor_extra)
-    lead = r.join(broadcast_if_small(anchors.select("item_id", *carried)), "item_id")
+    led = distinct_anchors(anchors, counts)
+    carried = tuple(c for c in led.columns if c != "item_id")
+    lead = r.join(broadcast_if_small(led), "item_id")
     pairs = pair_join(lead, r, side=side, lead_extra=carried, cell_rows=cell_rows)
-    return pair_moments(pairs, keys=("set_name", "item_a", "item_b", *carried[1:]))
+    return pair_moments(pairs, keys=("item_a", "item_b", *carried))
 
 
 def fresh_item_counts(ratings: DataFrame) -> DataFrame:
@@ -102,12 +117,6 @@ def fresh_item_counts(ratings: DataFrame) -> DataFrame:
     return item_rating_count(ratings.select("item_id")).checkpoint(eager=True)
 
 
-def _anchors_with_counts(anchors: DataFrame, counts: DataFrame) -> DataFrame:
-    """Anchor rows with the anchor's own count as ``n_a`` (NULL when it has none)."""
-    c = counts.select("item_id", F.col("rating_count").alias("n_a"))
-    return anchors.select("set_name", "item_id", "min_support").join(c, "item_id", "left")
-
-
 def _attach_partner_counts(moments: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``n_b``: the count of ``item_b``.
 
@@ -127,20 +136,24 @@ def anchored_similarity(
     apply_support: bool = True,
     cell_rows: int = DEFAULT_CELL_ROWS,
 ) -> DataFrame:
-    """Full scores for anchor-led pairs, tagged with ``set_name``.
+    """Full scores for anchor-led pairs, one row per list holding the anchor, tagged with ``set_name``.
 
     ``item_counts`` (``item_id, rating_count``) supplies ``n_a``/``n_b``;
-    by default they are recounted from ``ratings`` before any filter.  The
-    anchor's count ``n_a`` is attached to the small anchor table and carried
-    through the pair join, so no join is keyed on the few anchor ids.
+    by default they are recounted from ``ratings`` before any filter.  Pairs
+    are formed and scored once per anchor id, then repeated for each list
+    that holds the anchor (a broadcast of the size-checked list table) and
+    kept where ``n`` reaches that list's threshold.
     """
     counts = item_counts if item_counts is not None else fresh_item_counts(ratings)
-    led = _anchors_with_counts(anchors, counts)
-    moments = anchored_moments(ratings, led, side=side, cell_rows=cell_rows, anchor_extra=("n_a",))
+    moments = anchored_moments(ratings, anchors, side=side, cell_rows=cell_rows, counts=counts)
     if apply_support:
         moments = moments.where(F.col("n") >= F.col("min_support"))
-    scored = add_scores(_attach_partner_counts(moments, counts))
-    return scored.select("set_name", *SIMILARITY_COLUMNS)
+    scored = add_scores(_attach_partner_counts(moments.drop("min_support"), counts))
+    lists = anchors.select("set_name", F.col("item_id").alias("item_a"), F.col("min_support").alias("_list_support"))
+    tagged = scored.join(broadcast_if_small(lists), "item_a")
+    if apply_support:
+        tagged = tagged.where(F.col("n") >= F.col("_list_support"))
+    return tagged.select("set_name", *SIMILARITY_COLUMNS)
 
 
 def item_similarity_full(

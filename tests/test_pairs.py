@@ -137,18 +137,37 @@ def test_pair_join_rejects_unknown_side(spark, ratings):
     assert F is not None
 
 
-def test_no_join_is_keyed_on_the_anchor_column(spark, ratings):
+def test_no_shuffle_join_is_keyed_on_the_anchor_column(spark, ratings):
     # With automatic broadcasts off, a join on item_a would become a shuffle
     # join whose few anchor keys put every pair row into a handful of tasks.
+    # Only the size-checked broadcast of the anchor lists may use that key.
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = sim.item_similarity_full(ratings, sim.anchor_ids(["0000003", "0000017"]))
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert not re.search(r"Join \w+, \(item_a#\d+ = ", plan)
-    assert not re.search(r"= item_a#\d+\)", plan)
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[item_a#", plan)
+
+
+def test_anchor_in_two_lists_is_paired_once(spark, ratings):
+    anchors = spark.createDataFrame(
+        [("x", "0000003", 1), ("y", "0000003", 3), ("y", "0000017", 1)],
+        "set_name string, item_id string, min_support bigint",
+    )
+    cols = sim.SIMILARITY_COLUMNS
+    by_list = {}
+    for r in sim.anchored_similarity(ratings, anchors).collect():
+        by_list.setdefault(r.set_name, {})[(r.item_a, r.item_b)] = tuple(r[c] for c in cols)
+    both = sim.item_similarity_full(ratings, sim.anchor_ids(["0000003", "0000017"])).collect()
+    single = {(r.item_a, r.item_b): tuple(r[c] for c in cols) for r in both}
+    n_at = cols.index("n")
+    assert by_list["x"] == {k: v for k, v in single.items() if k[0] == "0000003"}
+    assert by_list["y"] == {k: v for k, v in single.items() if k[0] == "0000017" or v[n_at] >= 3}
+    moments = sim.anchored_moments(ratings, anchors)
+    assert moments.count() == moments.select("item_a", "item_b").distinct().count()
 
 
 def test_stored_counts_with_gaps(spark, ratings):

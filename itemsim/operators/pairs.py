@@ -167,3 +167,63 @@ MOMENT_COLUMNS = ("n", "sx", "sy", "sxx", "syy", "sxy")
 def pair_moments(pairs: DataFrame, keys: Sequence[str] = ("item_a", "item_b")) -> DataFrame:
     """``(*keys, n, sx, sy, sxx, syy, sxy)`` summed per pair (partial sums map-side)."""
     return pairs.groupBy(*keys).agg(*moment_aggregates())
+
+
+def item_codes(ratings: DataFrame) -> DataFrame:
+    """``(item_id, code)``: one bigint per distinct item, increasing with the id's binary text order.
+
+    The distinct ids are sorted globally (range-partitioned, then sorted
+    within each partition), and ``monotonically_increasing_id`` grows with the
+    partition index and the row position, so comparing two codes compares the
+    ids.  The table is checkpointed so that every join reads the same codes.
+    """
+    shared_dir(ratings.sparkSession)
+    ids = ratings.select("item_id").where(F.col("item_id").isNotNull()).distinct().orderBy("item_id")
+    return ids.select("item_id", F.monotonically_increasing_id().alias("code")).checkpoint(eager=True)
+
+
+def decode_pairs(coded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the codes in ``item_a``/``item_b`` by the ids of ``dictionary`` ``(item_id, code, ...)``.
+
+    Other dictionary columns are attached per side with an ``_a``/``_b``
+    suffix (``rating_count`` becomes ``n_a``/``n_b``).  The dictionary has one
+    row per item and is broadcast when its measured size allows.
+    """
+    extra = [c for c in dictionary.columns if c not in ("item_id", "code")]
+    names = broadcast_if_small(dictionary)
+
+    def side(s: str) -> DataFrame:
+        renamed = {"rating_count": f"n_{s}"}
+        return names.select(
+            F.col("code").alias(f"item_{s}"),
+            F.col("item_id").alias(f"_id_{s}"),
+            *[F.col(c).alias(renamed.get(c, f"{c}_{s}")) for c in extra],
+        )
+
+    joined = coded.join(side("a"), "item_a").join(side("b"), "item_b")
+    rest = [c for c in joined.columns if c not in ("item_a", "item_b", "_id_a", "_id_b")]
+    return joined.select(F.col("_id_a").alias("item_a"), F.col("_id_b").alias("item_b"), *rest)
+
+
+def all_pair_moments(
+    ratings: DataFrame, item_counts: DataFrame | None = None, cell_rows: int = DEFAULT_CELL_ROWS
+) -> DataFrame:
+    """``(item_a, item_b, n, sx, sy, sxx, syy, sxy[, n_a, n_b])`` for every co-rated pair.
+
+    Pair rows far outnumber ratings, so they are formed and summed on bigint
+    item codes (:func:`item_codes`), which the join and the aggregation
+    compare and hash much faster than text; the ids, and with
+    ``item_counts`` (``item_id, rating_count``) each side's count, are
+    attached once per pair afterwards.  ``item_a < item_b`` in binary text
+    order, as the codes follow that order.
+    """
+    r = ratings.select("user_id", "item_id", "rating")
+    codes = item_codes(r)
+    coded = r.join(broadcast_if_small(codes), "item_id").select(
+        "user_id", F.col("code").alias("item_id"), "rating"
+    )
+    moments = pair_moments(pair_join(coded, cell_rows=cell_rows))
+    dictionary = codes
+    if item_counts is not None:
+        dictionary = codes.join(item_counts.select("item_id", "rating_count"), "item_id", "left")
+    return decode_pairs(moments, dictionary)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from itemsim.functions.scores import cosine, jaccard, pearson
 from itemsim.operators.joins import broadcast_if_small
-from itemsim.operators.pairs import DEFAULT_CELL_ROWS, pair_join, pair_moments
+from itemsim.operators.pairs import DEFAULT_CELL_ROWS, all_pair_moments, pair_join, pair_moments
 from itemsim.operators.stats import item_rating_count
 from itemsim.sources.tables import shared_dir
 
@@ -182,22 +182,12 @@ def all_pairs_similarity(
 ) -> DataFrame:
     """Scores for every co-rated pair.
 
-    The item counts are attached to the ratings before pairing (one join on
-    the rating table) instead of to the far larger pair table afterwards, and
-    travel through the pair aggregation as part of its key.
+    Moments are summed on item codes and the counts attached once per pair
+    with the ids (see :func:`itemsim.operators.pairs.all_pair_moments`).
     """
     r = ratings.select("user_id", "item_id", "rating")
     counts = item_counts if item_counts is not None else fresh_item_counts(r)
-    counted = r.join(broadcast_if_small(counts.select("item_id", "rating_count")), "item_id", "left")
-    pairs = pair_join(
-        counted.withColumnRenamed("rating_count", "n_a"),
-        counted.withColumnRenamed("rating_count", "n_b"),
-        lead_extra=("n_a",),
-        partner_extra=("n_b",),
-        cell_rows=cell_rows,
-    )
-    moments = pair_moments(pairs, keys=("item_a", "item_b", "n_a", "n_b"))
-    return add_scores(moments).select(*SIMILARITY_COLUMNS)
+    return add_scores(all_pair_moments(r, counts, cell_rows)).select(*SIMILARITY_COLUMNS)
 
 
 def item_similarity_basic(
@@ -208,7 +198,7 @@ def item_similarity_basic(
 ) -> DataFrame:
     """Cosine, Pearson and support ``n`` per pair, with no support threshold."""
     if anchors is None:
-        moments = pair_moments(pair_join(ratings.select("user_id", "item_id", "rating"), cell_rows=cell_rows))
+        moments = all_pair_moments(ratings, cell_rows=cell_rows)
     else:
         moments = anchored_moments(ratings, anchors, side=side, cell_rows=cell_rows)
     return add_scores(moments).select(*BASIC_COLUMNS)

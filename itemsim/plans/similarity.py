@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators import layouts, similarity as sim, stats
-from itemsim.operators.pairs import corating_pairs as pair_rows, pair_moments as moments_of
+from itemsim.operators.pairs import all_pair_moments, corating_pairs as pair_rows
 from itemsim.plans.ingest import (
     CURRENT_RATINGS_SQL,
     materialize,
@@ -49,7 +49,7 @@ def corating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact co-rater count and rating sums per co-rated pair."""
-    return moments_of(pair_rows(job_ratings(spark, tables_dir, "pair-moments")))
+    return all_pair_moments(job_ratings(spark, tables_dir, "pair-moments"))
 
 
 def pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemsim.operators import similarity as sim
-from itemsim.operators.pairs import corating_pairs, pair_join, pair_moments
+from itemsim.operators.pairs import all_pair_moments, corating_pairs, item_codes, pair_join, pair_moments
 
 
 def _ratings(seed=3):
@@ -189,3 +189,27 @@ def test_stored_counts_with_gaps(spark, ratings):
             assert r.jaccard is None
         else:
             assert r.jaccard == pytest.approx(r.n / (want_a + want_b - r.n))
+
+
+def test_item_codes_follow_binary_id_order(spark):
+    ids = ["0000042", "42", "", "a", "B", "b", "é", "日本", "😀", "0000001", "00000010", "9", " 7", "Ω"]
+    ids += [f"{i:07d}" for i in range(200)]
+    ratings = spark.createDataFrame([("u", i, 1) for i in ids], "user_id string, item_id string, rating int")
+    old = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        codes = {r.item_id: r.code for r in item_codes(ratings).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old[1])
+    assert set(codes) == set(ids)
+    by_bytes = sorted(set(ids), key=lambda s: s.encode("utf-8"))
+    assert [codes[i] for i in by_bytes] == sorted(codes.values())
+    assert len(set(codes.values())) == len(codes)
+
+
+def test_coded_moments_equal_text_keyed_moments(spark, ratings):
+    text = pair_moments(corating_pairs(ratings)).collect()
+    coded = all_pair_moments(ratings, cell_rows=5).collect()
+    assert sorted(tuple(r) for r in coded) == sorted(tuple(r) for r in text)

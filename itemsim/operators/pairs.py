@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators.joins import broadcast_if_small
+from itemsim.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from itemsim.sources.tables import shared_dir
 
 # Ratings per user and side above which the user's pair rows are split.
@@ -206,24 +206,47 @@ def decode_pairs(coded: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def all_pair_moments(
-    ratings: DataFrame, item_counts: DataFrame | None = None, cell_rows: int = DEFAULT_CELL_ROWS
+    ratings: DataFrame,
+    item_counts: DataFrame | None = None,
+    cell_rows: int = DEFAULT_CELL_ROWS,
+    max_dictionary_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """``(item_a, item_b, n, sx, sy, sxx, syy, sxy[, n_a, n_b])`` for every co-rated pair.
 
-    Pair rows far outnumber ratings, so they are formed and summed on bigint
-    item codes (:func:`item_codes`), which the join and the aggregation
-    compare and hash much faster than text; the ids, and with
+    Pair rows far outnumber ratings, so while the item dictionary can be
+    broadcast (at most ``max_dictionary_rows`` items) they are formed and
+    summed on bigint item codes (:func:`item_codes`), which the join and the
+    aggregation compare and hash much faster than text; the ids, and with
     ``item_counts`` (``item_id, rating_count``) each side's count, are
-    attached once per pair afterwards.  ``item_a < item_b`` in binary text
-    order, as the codes follow that order.
+    attached once per pair afterwards.  With more items, decoding would
+    shuffle the pair table twice, so the pairs are keyed by the ids instead
+    and the counts are joined to the ratings before pairing, riding through
+    the aggregation key.  Either way ``item_a < item_b`` in binary text order.
     """
     r = ratings.select("user_id", "item_id", "rating")
     codes = item_codes(r)
-    coded = r.join(broadcast_if_small(codes), "item_id").select(
-        "user_id", F.col("code").alias("item_id"), "rating"
-    )
+    if codes.limit(max_dictionary_rows + 1).count() > max_dictionary_rows:
+        return _text_keyed_moments(r, item_counts, cell_rows)
+    coded = r.join(F.broadcast(codes), "item_id").select("user_id", F.col("code").alias("item_id"), "rating")
     moments = pair_moments(pair_join(coded, cell_rows=cell_rows))
     dictionary = codes
     if item_counts is not None:
         dictionary = codes.join(item_counts.select("item_id", "rating_count"), "item_id", "left")
     return decode_pairs(moments, dictionary)
+
+
+def _text_keyed_moments(r: DataFrame, item_counts: DataFrame | None, cell_rows: int) -> DataFrame:
+    if item_counts is None:
+        return pair_moments(pair_join(r, cell_rows=cell_rows))
+    counts = broadcast_if_small(item_counts.select("item_id", "rating_count"))
+    counted = r.join(counts, "item_id", "left")
+    pairs = pair_join(
+        counted.withColumnRenamed("rating_count", "n_a"),
+        counted.withColumnRenamed("rating_count", "n_b"),
+        lead_extra=("n_a",),
+        partner_extra=("n_b",),
+        cell_rows=cell_rows,
+    )
+    return pair_moments(pairs, keys=("item_a", "item_b", "n_a", "n_b")).select(
+        "item_a", "item_b", *MOMENT_COLUMNS, "n_a", "n_b"
+    )

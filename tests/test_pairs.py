@@ -213,3 +213,14 @@ def test_coded_moments_equal_text_keyed_moments(spark, ratings):
     text = pair_moments(corating_pairs(ratings)).collect()
     coded = all_pair_moments(ratings, cell_rows=5).collect()
     assert sorted(tuple(r) for r in coded) == sorted(tuple(r) for r in text)
+
+
+@pytest.mark.parametrize("max_dictionary_rows", [0, 1_000_000])
+def test_both_key_paths_give_the_same_scores(spark, ratings, max_dictionary_rows):
+    counts = sim.fresh_item_counts(ratings)
+    got = all_pair_moments(ratings, counts, cell_rows=5, max_dictionary_rows=max_dictionary_rows)
+    want, _ = _brute_moments(_ratings())
+    fresh = {r.item_id: r.rating_count for r in counts.collect()}
+    rows = got.collect()
+    assert {(r.item_a, r.item_b): (r.n, r.sx, r.sy, r.sxx, r.syy, r.sxy) for r in rows} == want
+    assert all((r.n_a, r.n_b) == (fresh[r.item_a], fresh[r.item_b]) for r in rows)

@@ -6,7 +6,6 @@ Each function named after a result takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemsim.operators import stats
 from itemsim.plans.ingest import CURRENT_CATALOG_SQL, CURRENT_RATINGS_SQL, current_catalog, current_ratings

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.functions.fields import count_text_or_null, field, int32_or_null, split_fields
+from itemsim.functions.fields import count_text_or_null, int32_or_null
 
 KEY_SEPARATOR = "::"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.operators import layouts, similarity as sim, stats
+from itemsim.operators import similarity as sim, stats
 from itemsim.operators.pairs import all_pair_moments, corating_pairs as pair_rows
 from itemsim.plans.ingest import (
     CURRENT_RATINGS_SQL,
@@ -22,7 +22,7 @@ from itemsim.plans.ingest import (
 )
 from itemsim.plans.statistics import store_ratings
 from itemsim.sources.keyed_stores import KEYED_RATINGS_SQL, STORED_COUNTS_SQL, stored_item_counts
-from itemsim.sources.sinks import write_sorted_lines, write_sorted_parquet
+from itemsim.sources.sinks import export_similarity_text, write_sorted_parquet
 from itemsim.sources.tables import new_run_dir, read_table
 
 # Name of the anchor list used by the standard similarity reports.
@@ -116,16 +116,10 @@ def anchor_set_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sim.anchored_similarity(job_ratings(spark, tables_dir, "anchor-set-similarity"), anchors)
 
 
-def _render(rows: DataFrame, layout: str) -> DataFrame:
-    return layouts.render(rows, layout)
-
-
 def _rendered_and_written(spark: SparkSession, rows: DataFrame, layout: str, label: str) -> DataFrame:
     run = new_run_dir(spark, label)
     saved = write_sorted_parquet(rows, f"{run}/rows", PAIR_ORDER)
-    lines = _render(saved, layout)
-    write_sorted_lines(lines, f"{run}/{layout}", PAIR_ORDER)
-    return lines
+    return export_similarity_text(saved, layout, f"{run}/{layout}")
 
 
 def basic_record_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +154,7 @@ def basic_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = materialize(store_ratings(spark, tables_dir), f"{run}/store_ratings")
     rows = sim.item_similarity_basic(ratings, launch_anchors(spark, tables_dir))
     saved = write_sorted_parquet(rows, f"{run}/similarities", PAIR_ORDER)
-    write_sorted_lines(layouts.basic_records(saved), f"{run}/records", PAIR_ORDER)
+    export_similarity_text(saved, "basic_record", f"{run}/records")
     return saved
 
 
@@ -171,8 +165,8 @@ def full_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = materialize(store_ratings(spark, tables_dir), f"{run}/store_ratings")
     rows = sim.item_similarity_full(ratings, launch_anchors(spark, tables_dir), item_counts=counts)
     saved = write_sorted_parquet(rows, f"{run}/similarities", PAIR_ORDER)
-    write_sorted_lines(layouts.full_records(saved), f"{run}/records", PAIR_ORDER)
-    write_sorted_lines(layouts.full_reports(saved), f"{run}/report", PAIR_ORDER)
+    export_similarity_text(saved, "full_record", f"{run}/records")
+    export_similarity_text(saved, "full_report", f"{run}/report")
     return saved
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.text import with_shortest_double_text
+from itemsim.operators.layouts import render
 
 
 def save_table_if_absent(df: DataFrame, table: str, path: str | None = None) -> bool:
@@ -74,3 +75,14 @@ def export_mean_ratings(means: DataFrame, path: str) -> DataFrame:
     lines = mean_rating_lines(means)
     write_sorted_lines(lines, path, numeric_id_order())
     return lines
+
+
+def export_similarity_text(similarities: DataFrame, layout: str, path: str) -> DataFrame:
+    """Write similarity rows as text lines in ``layout``, sorted by ``(item_a, item_b)``.
+
+    ``layout`` is one of :data:`itemsim.operators.layouts.LAYOUTS`.  Returns
+    the rendered ``(item_a, item_b, line)`` rows.
+    """
+    lines = render(similarities, layout)
+    write_sorted_lines(lines, path, ["item_a", "item_b"])
+    return lines

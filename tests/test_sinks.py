@@ -6,7 +6,12 @@ import os
 from pyspark.sql import functions as F
 
 from itemsim.operators import similarity as sim
-from itemsim.sources.sinks import export_mean_ratings, save_table_if_absent, write_sorted_parquet
+from itemsim.sources.sinks import (
+    export_mean_ratings,
+    export_similarity_text,
+    save_table_if_absent,
+    write_sorted_parquet,
+)
 
 
 def test_save_table_if_absent(spark, scratch):
@@ -46,3 +51,19 @@ def test_sorted_similarities_round_trip(spark, scratch):
         ordered.extend((r.item_a, r.item_b) for r in spark.read.parquet(part).collect())
     assert ordered == sorted(ordered)
     assert back.where(F.isnan("cosine")).count() == 0
+
+
+def test_similarity_text_files_in_pair_order(spark, scratch):
+    ratings = spark.createDataFrame(
+        [(str(u), f"{i:07d}", (u * i) % 11) for u in range(30) for i in range(1, 25) if (u + i) % 4],
+        "user_id string, item_id string, rating int",
+    )
+    rows = sim.all_pairs_similarity(ratings).repartition(7)
+    lines = export_similarity_text(rows, "full_record", f"{scratch}/records")
+    text = []
+    for part in sorted(glob.glob(f"{scratch}/records/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            text.extend(fh.read().splitlines())
+    assert text == [r.line for r in lines.orderBy("item_a", "item_b").collect()]
+    keys = [tuple(t.split("\t")[:2]) for t in text]
+    assert keys == sorted(keys) and len(keys) == rows.count()

@@ -204,10 +204,54 @@ def item_similarity_basic(
     return add_scores(moments).select(*BASIC_COLUMNS)
 
 
-def filter_anchor_pairs(moments: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Pairs (of any pair table) whose ``item_a`` is an anchor."""
-    a = broadcast_if_small(anchors.select(F.col("item_id").alias("item_a")).distinct())
-    return moments.join(a, "item_a", "left_semi")
+# Column pairs that trade places when a pair is turned around.
+_SWAPPED = (("item_a", "item_b"), ("rating_a", "rating_b"), ("n_a", "n_b"), ("sx", "sy"), ("sxx", "syy"))
+
+
+def _turned(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with every a/b column pair exchanged (scores are symmetric)."""
+    swap = {}
+    for a, b in _SWAPPED:
+        if a in pairs.columns and b in pairs.columns:
+            swap[a], swap[b] = b, a
+    return pairs.select(*[F.col(swap.get(c, c)).alias(c) for c in pairs.columns])
+
+
+def filter_anchor_items(pairs: DataFrame, anchors: DataFrame, side: str = "first") -> DataFrame:
+    """Rows of a pair table (pair rows, moments or scores) led by an anchor.
+
+    ``side='first'`` keeps pairs whose ``item_a`` is an anchor.  ``'either'``
+    also keeps pairs whose ``item_b`` is one, turned around so that the
+    anchor is ``item_a``; a pair of two anchors then appears once per anchor.
+    Forming only anchor-led pairs in the first place
+    (:func:`anchored_moments`) is far cheaper; this filter serves pair tables
+    that already exist.
+    """
+    if side not in ("first", "either"):
+        raise ValueError(f"side must be 'first' or 'either', not {side!r}")
+    ids = broadcast_if_small(anchors.select(F.col("item_id").alias("item_a")).distinct())
+    led = pairs.join(ids, "item_a", "left_semi")
+    if side == "first":
+        return led
+    turned = _turned(pairs).join(ids, "item_a", "left_semi")
+    return led.unionByName(turned)
+
+
+def pearson_similarity(ratings: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
+    """``(item_a, item_b, pearson, n)`` for every co-rated pair; 0 where undefined."""
+    return add_scores(all_pair_moments(ratings, cell_rows=cell_rows)).select("item_a", "item_b", "pearson", "n")
+
+
+def cosine_similarity(ratings: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS) -> DataFrame:
+    """``(item_a, item_b, cosine, n)`` for every co-rated pair; -1 for one co-rater."""
+    return add_scores(all_pair_moments(ratings, cell_rows=cell_rows)).select("item_a", "item_b", "cosine", "n")
+
+
+def jaccard_similarity(
+    ratings: DataFrame, item_counts: DataFrame | None = None, cell_rows: int = DEFAULT_CELL_ROWS
+) -> DataFrame:
+    """``(item_a, item_b, jaccard, n, n_a, n_b)`` for every co-rated pair, over whole rater sets."""
+    return all_pairs_similarity(ratings, item_counts, cell_rows).select("item_a", "item_b", "jaccard", "n", "n_a", "n_b")
 
 
 def filter_min_support(pairs: DataFrame, anchors: DataFrame, default_support: int = 1) -> DataFrame:

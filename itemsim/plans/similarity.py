@@ -54,19 +54,17 @@ def pair_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation per co-rated pair (0 when undefined)."""
-    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "pearson-similarity")).select("item_a", "item_b", "pearson", "n")
+    return sim.pearson_similarity(job_ratings(spark, tables_dir, "pearson-similarity"))
 
 
 def cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of co-raters' raw ratings per co-rated pair."""
-    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "cosine-similarity")).select("item_a", "item_b", "cosine", "n")
+    return sim.cosine_similarity(job_ratings(spark, tables_dir, "cosine-similarity"))
 
 
 def jaccard_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaccard overlap of rater sets per co-rated pair."""
-    return sim.all_pairs_similarity(job_ratings(spark, tables_dir, "jaccard-similarity")).select(
-        "item_a", "item_b", "jaccard", "n", "n_a", "n_b"
-    )
+    return sim.jaccard_similarity(job_ratings(spark, tables_dir, "jaccard-similarity"))
 
 
 def all_pairs_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

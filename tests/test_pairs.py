@@ -224,3 +224,26 @@ def test_both_key_paths_give_the_same_scores(spark, ratings, max_dictionary_rows
     rows = got.collect()
     assert {(r.item_a, r.item_b): (r.n, r.sx, r.sy, r.sxx, r.syy, r.sxy) for r in rows} == want
     assert all((r.n_a, r.n_b) == (fresh[r.item_a], fresh[r.item_b]) for r in rows)
+
+
+@pytest.mark.parametrize("side", ["first", "either"])
+def test_filters_on_existing_pair_tables(spark, ratings, side):
+    anchors = sim.anchor_ids(["0000003", "0000017"], {"0000017": 3})
+    cols = sim.SIMILARITY_COLUMNS
+    every = sim.all_pairs_similarity(ratings)
+    filtered = sim.filter_min_support(sim.filter_anchor_items(every, anchors, side=side), anchors)
+    formed = sim.item_similarity_full(ratings, anchors, side=side)
+    key = lambda r: tuple(r[c] for c in cols[:2]) + tuple(r[c] for c in cols[5:])
+    assert sorted(map(key, filtered.collect())) == sorted(map(key, formed.collect()))
+    got = {(r.item_a, r.item_b): r for r in filtered.collect()}
+    for r in formed.collect():
+        g = got[(r.item_a, r.item_b)]
+        assert g.pearson == pytest.approx(r.pearson) and g.jaccard == pytest.approx(r.jaccard)
+
+
+def test_single_score_operators(spark, ratings):
+    full = {(r.item_a, r.item_b): r for r in sim.all_pairs_similarity(ratings).collect()}
+    for r in sim.pearson_similarity(ratings).collect():
+        assert (r.pearson, r.n) == (full[(r.item_a, r.item_b)].pearson, full[(r.item_a, r.item_b)].n)
+    assert sim.cosine_similarity(ratings).count() == len(full)
+    assert sim.jaccard_similarity(ratings).columns == ["item_a", "item_b", "jaccard", "n", "n_a", "n_b"]

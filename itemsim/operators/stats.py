@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.operators.joins import broadcast_if_small
 
 def item_rating_count(ratings: DataFrame) -> DataFrame:
     """``(item_id, rating_count)``: number of current ratings per rated item."""
@@ -91,12 +92,12 @@ def attach_item_counts(ratings: DataFrame, item_counts: DataFrame) -> DataFrame:
     """Each rating with its item's stored count; ratings without a catalog row are kept.
 
     ``item_counts`` holds one row per item id, so this left join never grows
-    the rating table; Spark broadcasts it when its measured size is small and
-    otherwise sort-merges, splitting a hot item's partition.
+    the rating table.  It is broadcast when its row count passes the size
+    check, so a hot item's ratings never meet in one task; otherwise Spark
+    sort-merges, and adaptive execution splits the hot item's partition.
     """
-    return ratings.join(item_counts.select("item_id", "rating_count"), "item_id", "left").select(
-        "user_id", "item_id", "rating", "rating_count"
-    )
+    counts = broadcast_if_small(item_counts.select("item_id", "rating_count"))
+    return ratings.join(counts, "item_id", "left").select("user_id", "item_id", "rating", "rating_count")
 
 
 def count_rows(**tables: DataFrame) -> DataFrame:

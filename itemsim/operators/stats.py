@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.joins import broadcast_if_small
 
+
 def item_rating_count(ratings: DataFrame) -> DataFrame:
     """``(item_id, rating_count)``: number of current ratings per rated item."""
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("rating_count"))

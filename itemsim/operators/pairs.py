@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from itemsim.operators.joins import broadcast_if_small, broadcast_row_limit
 from itemsim.sources.tables import shared_dir
 
 # Ratings per user and side above which the user's pair rows are split.
@@ -209,12 +209,13 @@ def all_pair_moments(
     ratings: DataFrame,
     item_counts: DataFrame | None = None,
     cell_rows: int = DEFAULT_CELL_ROWS,
-    max_dictionary_rows: int = BROADCAST_ROW_LIMIT,
+    max_dictionary_rows: int | None = None,
 ) -> DataFrame:
     """``(item_a, item_b, n, sx, sy, sxx, syy, sxy[, n_a, n_b])`` for every co-rated pair.
 
     Pair rows far outnumber ratings, so while the item dictionary can be
-    broadcast (at most ``max_dictionary_rows`` items) they are formed and
+    broadcast (at most ``max_dictionary_rows`` items, by default the session's
+    broadcast row limit) they are formed and
     summed on bigint item codes (:func:`item_codes`), which the join and the
     aggregation compare and hash much faster than text; the ids, and with
     ``item_counts`` (``item_id, rating_count``) each side's count, are
@@ -225,7 +226,8 @@ def all_pair_moments(
     """
     r = ratings.select("user_id", "item_id", "rating")
     codes = item_codes(r)
-    if codes.limit(max_dictionary_rows + 1).count() > max_dictionary_rows:
+    limit = broadcast_row_limit(r) if max_dictionary_rows is None else max_dictionary_rows
+    if codes.limit(limit + 1).count() > limit:
         return _text_keyed_moments(r, item_counts, cell_rows)
     coded = r.join(F.broadcast(codes), "item_id").select("user_id", F.col("code").alias("item_id"), "rating")
     moments = pair_moments(pair_join(coded, cell_rows=cell_rows))

@@ -247,3 +247,18 @@ def test_single_score_operators(spark, ratings):
         assert (r.pearson, r.n) == (full[(r.item_a, r.item_b)].pearson, full[(r.item_a, r.item_b)].n)
     assert sim.cosine_similarity(ratings).count() == len(full)
     assert sim.jaccard_similarity(ratings).columns == ["item_a", "item_b", "jaccard", "n", "n_a", "n_b"]
+
+
+def test_session_broadcast_limit(spark, ratings):
+    from itemsim.operators.joins import BROADCAST_ROWS_KEY, broadcast_if_small
+
+    small = spark.range(5)
+    spark.conf.set(BROADCAST_ROWS_KEY, "3")
+    try:
+        assert "broadcast" not in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString().lower()
+        # Past the limit the all-pairs job keys pairs by ids; the moments are unchanged.
+        text = sorted(tuple(r) for r in pair_moments(corating_pairs(ratings)).collect())
+        assert sorted(tuple(r) for r in all_pair_moments(ratings).collect()) == text
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_KEY)
+    assert "broadcast" in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString().lower()

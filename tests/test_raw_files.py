@@ -1,5 +1,6 @@
 """Raw logs read from text files: line order across files and splits (lines made up for the test)."""
 
+import gzip
 import os
 
 import pytest
@@ -60,3 +61,14 @@ def test_load_items_from_text(spark, scratch):
         "0000002": ("A", "N/A"),
         "0000003": ("Title", "N/A"),
     }
+
+
+def test_compressed_and_plain_files_together(spark, scratch):
+    with gzip.open(os.path.join(scratch, "a.dat.gz"), "wt", encoding="utf-8") as fh:
+        fh.write("1::0000001::4\n1::0000001::6\n")
+    with open(os.path.join(scratch, "b.dat"), "w", encoding="utf-8") as fh:
+        fh.write("1::0000001::9\n2::0000002::3\n")
+    rows = sorted(read_raw_lines(spark, scratch).collect(), key=lambda r: r.line_no)
+    assert [r.value for r in rows] == ["1::0000001::4", "1::0000001::6", "1::0000001::9", "2::0000002::3"]
+    current = {(r.user_id, r.item_id): r.rating for r in current_ratings_from_lines(read_raw_lines(spark, scratch)).collect()}
+    assert current == {("1", "0000001"): 9, ("2", "0000002"): 3}

@@ -233,7 +233,8 @@ def all_pair_moments(
     moments = pair_moments(pair_join(coded, cell_rows=cell_rows))
     dictionary = codes
     if item_counts is not None:
-        dictionary = codes.join(item_counts.select("item_id", "rating_count"), "item_id", "left")
+        counts = broadcast_if_small(item_counts.select("item_id", "rating_count"))
+        dictionary = codes.join(counts, "item_id", "left")
     return decode_pairs(moments, dictionary)
 
 

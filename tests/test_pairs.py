@@ -262,3 +262,16 @@ def test_session_broadcast_limit(spark, ratings):
     finally:
         spark.conf.unset(BROADCAST_ROWS_KEY)
     assert "broadcast" in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_coded_pairs_are_decoded_without_a_shuffle(spark, ratings):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sim.all_pairs_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # One shuffle join (the per-user self-join); the pair table meets the
+    # dictionary only through broadcasts.
+    assert plan.count("SortMergeJoin") == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.llm.columns import WORD, bind, whole_text
-from itemsim.sources.tables import new_run_dir
+from itemsim.llm.storage import stored
 
 # Most labelled documents a model learns from.
 SAMPLE_DOCS = 20_000
@@ -29,9 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS)
     known = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     # At most `most` narrow rows, so this side may be sent to every task.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
-    folder = new_run_dir(docs.sparkSession, "labelled")
-    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
 
 
 def without_copies(sample: DataFrame) -> DataFrame:

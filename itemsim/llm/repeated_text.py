@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.llm.columns import whole_text
-from itemsim.sources.tables import new_run_dir
+from itemsim.llm.storage import stored
 
 WINDOW = 200
 SYMBOL = 8
@@ -180,7 +180,7 @@ def _find_segments(texts: DataFrame, anchor: int) -> DataFrame:
 
     names = ["key", "first", "windows", "anchor", "segment", "recurs"]
     kinds = "key bigint, first int, windows int, anchor bigint, segment bigint, recurs boolean"
-    return texts.mapInArrow(run, kinds)
+    return texts.select("key", "text").mapInArrow(run, kinds)
 
 
 def _segment_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -193,15 +193,15 @@ def _segment_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 some = batch.slice(at, 100)
                 rows = [
                     (c["anchor"], c["segment"], text[c["first"] : c["first"] + c["windows"] + WINDOW - 1])
-                    for text, cuts in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True)
+                    for text, cuts in zip(some["text"].to_pylist(), some["cuts"].to_pylist(), strict=True)
                     for c in cuts
                 ]
                 kinds = pa.int64(), pa.int64(), pa.binary()
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "text"])
 
-    joined = texts.join(lists, "key").select("text", "cuts")
-    return joined.mapInArrow(run, "anchor bigint, segment bigint, text binary")
+    # All columns of the texts go along, so that a later join of the same texts can use the same shuffle.
+    return texts.join(lists, "key").mapInArrow(run, "anchor bigint, segment bigint, text binary")
 
 
 def _compare(cut: DataFrame) -> DataFrame:
@@ -232,27 +232,26 @@ def _compare(cut: DataFrame) -> DataFrame:
 
 
 def find_repeats(texts: DataFrame, anchors: tuple[int, ...] = ANCHORS, most_segments: int = MOST_SEGMENTS) -> DataFrame:
-    """``(key, at, n)``: runs of windows of ``texts (key bigint, text binary)`` that also start elsewhere."""
-    spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "segments")
-    _find_segments(texts, anchors[0]).write.parquet(folder)
-    parts = spark.read.parquet(folder)
-    seen = parts.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("segment").alias("a"), F.max("segment").alias("b"), F.max("recurs").alias("recurs")
-    )
-    shared = seen.where("n > 1 or recurs").select("anchor", ((F.col("a") != F.col("b")) | F.col("recurs")).alias("differ"))
+    """``(key, at, n)``: runs of windows of ``texts (key bigint, text binary, ...)`` that also start elsewhere."""
+    every = stored(_find_segments(texts, anchors[0]), "segments")
+    # Narrow rows first: most anchors occur once, and the rest of their rows need not move.
+    times = F.sum(F.when(F.col("recurs"), 2).otherwise(1))
+    shared = every.groupBy("anchor").agg(times.alias("times")).where("times > 1").select("anchor")
+    parts = stored(every.join(shared, "anchor", "left_semi"), "shared-segments")
     if len(anchors) == 1:
         # All windows of an anchor are equal.
-        return parts.join(shared, "anchor").select("key", F.col("first").alias("at"), F.col("windows").alias("n"))
+        return parts.select("key", F.col("first").alias("at"), F.col("windows").alias("n"))
 
-    parts = parts.join(shared, "anchor")
+    differ = (F.min("segment") != F.max("segment")) | F.max("recurs")
+    parts = parts.join(parts.groupBy("anchor").agg(differ.alias("differ")), "anchor")
     whole = parts.where("not differ").select("key", F.col("first").alias("at"), F.col("windows").alias("n"))
     kinds = (
         parts.where("differ")
         .groupBy("anchor", "segment")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("one"))
         .select("anchor", "segment", "n", "one.*")
-        .checkpoint()
     )
+    kinds = stored(kinds, "distinct-segments")
     crowded = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > most_segments).checkpoint()
     copied = kinds.where("n > 1").select("anchor", "segment", F.array(F.struct(F.lit(0).alias("at"), F.col("windows").alias("n"))).alias("runs"))
     if crowded.isEmpty():
@@ -277,7 +276,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """
     text = whole_text(F.col("text"))
     texts = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.cast("binary").alias("text"))
-    repeats = find_repeats(texts.select("key", "text"))
+    repeats = find_repeats(texts)
     lists = repeats.groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from itemsim.llm.columns import spare_prefix
 from itemsim.llm.components import connected_components
-from itemsim.sources.tables import new_run_dir
+from itemsim.llm.storage import stored
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -169,10 +169,7 @@ def near_links(points: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``(doc_id, fp, component_id)`` for every row of ``docs``: its fingerprint and its group's smallest ``doc_id``."""
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "fingerprints")
-    fingerprints(docs, shingle_words).write.parquet(folder)
-    marked = spark.read.parquet(folder)
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     points = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(near_links(points.select("fp"), radius))
     grouped = points.join(roots, points["fp"] == roots["node"], "left").select(

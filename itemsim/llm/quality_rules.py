@@ -101,19 +101,29 @@ def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
-def standard_rules(text: Column) -> list[Rule]:
-    """Rules for running prose: length, word shape, symbols, shouting, and repetition within the text."""
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+def standard_rules(
+    text: Column, words: Column | None = None, chars: Column | None = None, symbols: Column | None = None, repeats: Column | None = None
+) -> list[Rule]:
+    """Rules for running prose: length, word shape, symbols, shouting, and repetition within the text.
+
+    Counts that a caller has already (of words, characters in words, symbols
+    and repeated words) can be given as columns and are then not taken again.
+    """
+    n = word_count(text) if words is None else words
+    chars = word_chars(text) if chars is None else chars
+    symbols = symbol_count(text) if symbols is None else symbols
+    repeats = repeated_word_count(text) if repeats is None else repeats
+    each = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     return [
-        Rule("few_words", word_count(text) < 20),
-        Rule("word_length", ~_share(word_chars(text), word_count(text)).between(2, 15)),
-        Rule("symbols", symbol_count(text) > 0.1 * word_count(text)),
+        Rule("few_words", n < 20),
+        Rule("word_length", ~_share(chars, n).between(2, 15)),
+        Rule("symbols", symbols > 0.1 * n),
         Rule("capitals", _share(F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")), letters) > 0.4),
-        Rule("exclamations", F.regexp_count(text, F.lit("!")) > 0.1 * word_count(text)),
+        Rule("exclamations", F.regexp_count(text, F.lit("!")) > 0.1 * n),
         Rule("same_word_runs", F.regexp_count(text, F.lit(rf"(?<!\S)({WORD})(?:\x20\1(?!\S)){{3,}}+")) > 2),
-        Rule("few_distinct_words", bind(words, lambda w: _share(F.size(F.array_distinct(w)), F.size(w)) < 0.1)),
-        Rule("repeated_text", 100 * repeated_word_count(text) > 30 * word_count(text)),
+        Rule("few_distinct_words", bind(each, lambda w: _share(F.size(F.array_distinct(w)), F.size(w)) < 0.1)),
+        Rule("repeated_text", 100 * repeats > 30 * n),
     ]
 
 

@@ -69,7 +69,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text measures and whether it passes the quality rules."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", whole_text(F.col("text")).alias("text"))
     text = F.col("text")
-    rules = quality_rules.order_rules(docs, quality_rules.standard_rules(text))
     measured = docs.select(
         "doc_id",
         word_count(text).alias("n_words"),
@@ -79,6 +78,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality_rules.repeated_word_count(text).alias("n_repeat_words"),
         "text",
     )
+    order = [r.name for r in quality_rules.order_rules(docs, quality_rules.standard_rules(text))]
+    known = [F.col(c) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")]
+    rules = sorted(quality_rules.standard_rules(text, *known), key=lambda r: order.index(r.name))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         measured.withColumn("base_failed", failed)

@@ -11,6 +11,7 @@ space meets white space, and so may merge, are encoded whole.
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 TAIL = '.,;:!?|"%&$*#()'
 
 # Words kept in the cache, characters looked up at a time, and words encoded in one call.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 1_000_000
 SLICE_CHARS = 4_000_000
 CALL_WORDS = 256
 
@@ -43,7 +44,7 @@ class WordEncoder:
         self.index: dict[str, int] = {}
         self.ids = np.empty(1 << 20, dtype=np.uint32)
         self.bounds = np.zeros(1 << 16, dtype=np.int64)
-        self.unsafe: set[int] = set()
+        self.unsafe: list[int] = []
 
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         """Put words with their ids, given in a row, into the cache."""
@@ -80,28 +81,23 @@ class WordEncoder:
                     self._add_alone(word)
 
     def _learn(self, words: list[str]) -> None:
-        letters, alone, joined = set(), set(), []
-        for word in words:
-            base = word.rstrip(TAIL)
-            if (base[1:] if base[:1] == " " else base).isalpha():
-                letters.add(base)
-                if len(base) < len(word):
-                    alone.add(word[len(base) :])
-                    joined.append((word, base, word[len(base) :]))
-            else:
-                alone.add(word)
-        self._add_letters([w for w in letters if w not in self.index])
-        for word in alone:
-            if word not in self.index:
-                bare = word[1:] if word[:1] == " " else word
-                if word != "\n" and (not bare or bare[0].isspace() or bare[-1].isspace()):
-                    self.unsafe.add(len(self.index))
-                self._add_alone(word)
-        if joined:
-            names, bases, tails = zip(*joined, strict=True)
-            at = np.array([[self.index[w] for w in bases], [self.index[w] for w in tails]]).T.ravel()
-            ids, lengths = self._in_a_row(at)
-            self._add(list(names), ids, lengths.reshape(-1, 2).sum(axis=1))
+        """Give new words a place in the cache."""
+        bases = [w.rstrip(TAIL) for w in words]
+        letters = [b.isalpha() or b[:1] == " " and b[1:].isalpha() for b in bases]
+        self._add_letters(list(set(compress(bases, letters)).difference(self.index)))
+        ended = [(w, b) for w, b, ok in zip(words, bases, letters, strict=True) if ok and w is not b]
+        names, bases = zip(*ended, strict=True) if ended else ((), ())
+        tails = [w[len(b) :] for w, b in ended]
+        for word in {w for w, ok in zip(words, letters, strict=True) if not ok}.union(tails).difference(self.index):
+            bare = word[1:] if word[:1] == " " else word
+            if word != "\n" and (not bare or bare[0].isspace() or bare[-1].isspace()):
+                self.unsafe.append(len(self.index))
+            self._add_alone(word)
+        # A word with punctuation after it has the ids of both.
+        at = np.empty(2 * len(names), dtype=np.int64)
+        at[::2], at[1::2] = (np.fromiter(map(self.index.__getitem__, some), np.int64, len(names)) for some in (bases, tails))
+        ids, lengths = self._in_a_row(at)
+        self._add(list(names), ids, lengths.reshape(-1, 2).sum(axis=1))
 
     def _in_a_row(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the cached words numbered ``at``, one after the other, and each word's number of ids."""
@@ -130,12 +126,14 @@ class WordEncoder:
             [] if i in apart or not t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
             for i, t in enumerate(texts)
         ]
-        words = [w for p in parts for w in p]
-        self._learn([w for w in set(words) if w not in self.index])
-        at = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=len(words))
+        self._learn(list(set().union(*parts).difference(self.index)))
         bounds = np.r_[0, np.cumsum([len(p) for p in parts])]
+        words = chain.from_iterable(parts)
+        at = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=int(bounds[-1]))
         if self.unsafe:
-            bad = np.flatnonzero(np.isin(at, list(self.unsafe)))
+            flags = np.zeros(len(self.index), dtype=bool)
+            flags[self.unsafe] = True
+            bad = np.flatnonzero(flags[at])
             for i in set((np.searchsorted(bounds, bad, side="right") - 1).tolist()):
                 apart[i] = np.array(self._ids(texts[i]), dtype=np.uint32)
         ids, lengths = self._in_a_row(at)

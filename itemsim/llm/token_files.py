@@ -44,31 +44,37 @@ BLOCK = struct.Struct("<IBH")
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.95
 
+# Ids packed in one pass, a multiple of BLOCK_IDS.
+PACKED_AT_ONCE = 512 * BLOCK_IDS
+
 # Ids after which a segment ends, at the next document's end.
-SEGMENT_IDS = 8_000_000
+SEGMENT_IDS = 4_000_000
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
     """The blocks of ``ids``."""
-    if not len(ids):
-        return []
+    return [block for at in range(0, len(ids), PACKED_AT_ONCE) for block in _packed(ids[at : at + PACKED_AT_ONCE])]
+
+
+def _packed(ids: np.ndarray) -> list[bytes]:
     padded = np.concatenate([ids, np.repeat(ids[-1:], -len(ids) % BLOCK_IDS)]).astype(np.uint32).reshape(-1, BLOCK_IDS)
     least = padded.min(axis=1)
     rest = padded - least[:, None]
-    bits = np.frexp(rest.astype(np.float64))[1].astype(np.uint8)
-    width = np.sort(bits, axis=1)[:, int(PACKED_SHARE * BLOCK_IDS) - 1]
+    at = int(PACKED_SHARE * BLOCK_IDS) - 1
+    width = np.frexp(np.partition(rest, at, axis=1)[:, at].astype(np.float64))[1]
     blocks: list[bytes] = [b""] * len(padded)
     for w in np.unique(width).tolist():
         at = np.flatnonzero(width == w)
-        for some in np.array_split(at, len(at) // 1024 + 1):
-            each = np.unpackbits(rest[some].astype(">u4").view(np.uint8), axis=1).reshape(len(some), BLOCK_IDS, 32)
-            packed = np.packbits(each[:, :, 32 - w :].reshape(len(some), -1), axis=1)
-            for row, i in enumerate(some.tolist()):
-                places = np.flatnonzero(bits[i] > w)
-                head = BLOCK.pack(int(least[i]), w, len(places))
-                blocks[i] = b"".join(
-                    (head, packed[row].tobytes(), places.astype("<u2").tobytes(), rest[i][places].astype("<u4").tobytes())
-                )
+        some, size = rest[at], 16 if w <= 16 else 32
+        each = np.unpackbits(some.astype(f">u{size // 8}").view(np.uint8), axis=1).reshape(len(at), BLOCK_IDS, size)
+        packed = np.packbits(each[:, :, size - w :].reshape(len(at), -1), axis=1)
+        over = some >> np.uint32(w) > 0 if w < 32 else np.zeros_like(some, dtype=bool)
+        for row, i in enumerate(at.tolist()):
+            places = np.flatnonzero(over[row])
+            head = BLOCK.pack(int(least[i]), w, len(places))
+            blocks[i] = b"".join(
+                (head, packed[row].tobytes(), places.astype("<u2").tobytes(), rest[i][places].astype("<u4").tobytes())
+            )
     return blocks
 
 
@@ -77,9 +83,10 @@ def unpack_block(data: memoryview) -> np.ndarray:
     least, width, exceptions = BLOCK.unpack_from(data)
     size = BLOCK_IDS * width // 8
     packed = np.frombuffer(data, np.uint8, size, BLOCK.size)
-    each = np.zeros((BLOCK_IDS, 32), dtype=np.uint8)
-    each[:, 32 - width :] = np.unpackbits(packed).reshape(BLOCK_IDS, width)
-    rest = np.packbits(each, axis=1).view(">u4").ravel().astype(np.uint32)
+    bits = 16 if width <= 16 else 32
+    each = np.zeros((BLOCK_IDS, bits), dtype=np.uint8)
+    each[:, bits - width :] = np.unpackbits(packed).reshape(BLOCK_IDS, width)
+    rest = np.packbits(each).view(f">u{bits // 8}").astype(np.uint32)
     at = BLOCK.size + size
     places = np.frombuffer(data, "<u2", exceptions, at)
     rest[places] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)

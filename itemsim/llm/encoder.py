@@ -10,6 +10,7 @@ space meets white space, and so may merge, are encoded whole.
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from itertools import chain, compress
 
@@ -24,6 +25,9 @@ CACHE_WORDS = 1_000_000
 SLICE_CHARS = 4_000_000
 CALL_WORDS = 256
 
+# Characters that Python takes for white space and tokenizers do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+
 
 class WordEncoder:
     """Encodes texts to token ids exactly as ``tokenizer.encode(text, add_special_tokens=False)`` does."""
@@ -34,6 +38,8 @@ class WordEncoder:
         line_end = self._ids("a\nb")[1:-1]
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.line_end = line_end[0] if len(line_end) == 1 else None
+        # White space and case may have no say, so that fewer words are distinct.
+        self.folds = not line_end and self._ids("A b") == self._ids("a\nB")
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self._reset()
 
@@ -117,15 +123,28 @@ class WordEncoder:
                 some, size = [], 0
         return out + self._encode(some)
 
+    def _cut(self, text: str) -> list[str] | None:
+        """The words of a text; None if it has to be encoded whole."""
+        if not text:
+            return []
+        if self.folds:
+            if "<|" in text or _SEPARATORS.search(text):
+                return None
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return text.split()
+            return text.lower().split()
+        if "\0" in text or "\n\n" in text or "\n " in text or text[0] == "\n" or text[-1] == "\n":
+            return None
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.index) > CACHE_WORDS:
             self._reset()
-        whole = [i for i, t in enumerate(texts) if "\0" in t or "\n\n" in t or "\n " in t or t[:1] == "\n" or t[-1:] == "\n"]
-        apart = {i: np.array(self._ids(texts[i]), dtype=np.uint32) for i in whole}
-        parts = [
-            [] if i in apart or not t else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            for i, t in enumerate(texts)
-        ]
+        parts = [self._cut(t) for t in texts]
+        apart = {i: np.array(self._ids(texts[i]), dtype=np.uint32) for i, p in enumerate(parts) if p is None}
+        parts = [p or [] for p in parts]
         self._learn(list(set().union(*parts).difference(self.index)))
         bounds = np.r_[0, np.cumsum([len(p) for p in parts])]
         words = chain.from_iterable(parts)

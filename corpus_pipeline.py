@@ -18,15 +18,13 @@ from itemsim.llm.packing import pack_documents
 from itemsim.llm.pii import mask_personal_data
 from itemsim.llm.queries import learn_toxicity, tokenizer_path
 from itemsim.llm.simhash import keep_one_per_group
-from itemsim.llm.toxicity import score_toxicity
+from itemsim.llm.toxicity import below_toxicity
 from itemsim.sources.tables import new_run_dir, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    kept = score_toxicity(docs.select("doc_id", "text", F.struct("*").alias("row")), model).where("score < 0.5")
-    return kept.select("row.*")
+    return below_toxicity(docs, learn_toxicity(docs, read_table(spark, tables_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ value.  The search grows a radius: in round ``r`` each query looks up all
 values that differ from its own in exactly ``r`` bits, in every segment.  A
 code not found by then differs in more than ``r`` bits in each of the ``m``
 segments, so in ``m * (r + 1)`` bits at least; a query is finished once its
-k-th best verified distance is below that, and only the others go on.
+k-th best verified distance is below that, and only the others go on.  They
+take along that distance, so that the join drops whatever is farther.
 
 Equal codes are one entry of the index, with their smallest ids; more than
 ``k + 1`` of them can never be in one answer.  Equal queries are searched
@@ -33,14 +34,14 @@ BITS = 64
 
 def sign_code(vector: Column) -> Column:
     """A vector's signs as a 64-bit code: bit i is set when component i is above 0 (components 64 apart are added)."""
-    spots = F.sequence(F.lit(0), F.lit(BITS - 1))
-    sums = F.transform(
-        spots,
-        lambda i: F.aggregate(
-            F.filter(vector, lambda _, j: j % BITS == i), F.lit(0.0), lambda a, x: a + F.coalesce(x.cast("double"), F.lit(0.0))
-        ),
+    whole = F.transform(vector, lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))
+    added = F.transform(
+        F.sequence(F.lit(0), F.lit(BITS - 1)),
+        lambda i: F.aggregate(F.filter(whole, lambda _, j: j % BITS == i), F.lit(0.0), lambda a, x: a + x),
+    )
+    bits = F.transform(
+        F.when(F.size(vector) <= BITS, whole).otherwise(added), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), i)).otherwise(0),
     )
-    bits = F.transform(sums, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), i)).otherwise(0))
     code = F.aggregate(bits, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
     return F.when(F.size(vector) > 0, code)
 
@@ -73,7 +74,7 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     indexed = index.select(
         "code", "ids", F.posexplode(F.array(*[value(F.col("code"), s) for s in range(m)])).alias("segment", "value")
     )
-    open_ = queries.where("code is not null").select(F.col("code").alias("query")).distinct().checkpoint()
+    open_ = queries.where("code is not null").select(F.col("code").alias("query"), F.lit(BITS).alias("worst")).distinct().checkpoint()
     best, done = None, []
     for radius in range(width + 1):
         other = F.col("query").bitwiseXOR(F.col("code"))
@@ -83,7 +84,7 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
         found = (
             _probes(open_, m, width, radius)
             .join(indexed, ["segment", "value"])
-            .where((F.least(*apart) == radius) & (first == F.col("segment")))
+            .where((F.least(*apart) == radius) & (first == F.col("segment")) & (F.bit_count(other) <= F.col("worst")))
             .select("query", F.bit_count(other).cast("int").alias("distance"), F.explode("ids").alias("id"))
         )
         found = found if best is None else found.union(best.join(open_, "query", "left_semi").select("query", "distance", "id"))
@@ -93,7 +94,9 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
         sure = (F.col("n") >= min(wanted, reachable)) & (F.col("worst") < m * (radius + 1)) | (F.col("n") >= reachable)
         closed = full.where(sure if radius < width else F.lit(True)).select("query").checkpoint()
         done.append(best.join(closed, "query", "left_semi"))
-        open_ = open_.join(closed, "query", "left_anti").checkpoint()
+        bound = F.when(F.col("n") >= wanted, F.col("worst")).otherwise(BITS).alias("worst")
+        open_ = open_.drop("worst").join(closed, "query", "left_anti").join(full.select("query", bound), "query", "left")
+        open_ = open_.fillna(BITS, ["worst"]).checkpoint()
         if open_.isEmpty():
             break
     every = done[0]
@@ -106,17 +109,18 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
 
 def _probes(queries: DataFrame, segments: int, width: int, radius: int) -> DataFrame:
-    """``(query, segment, value)`` for all segment values exactly ``radius`` bits from each query's own."""
+    """``(query, worst, segment, value)`` for all segment values exactly ``radius`` bits from each query's own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.uint64)
         for batch in batches:
-            for code in batch.column(0).to_pylist():
+            for code, worst in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own = np.array([(code % (1 << BITS)) >> s * width & (1 << width) - 1 for s in range(segments)], dtype=np.uint64)
                 values = (own[:, None] ^ masks).ravel().view(np.int64)
                 place = np.repeat(np.arange(segments, dtype=np.int32), len(masks))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), code)), pa.array(place), pa.array(values)], ["query", "segment", "value"]
-                )
+                own = np.full(len(values), code), np.full(len(values), worst, dtype=np.int32)
+                columns = [pa.array(c) for c in (*own, place, values)]
+                yield pa.RecordBatch.from_arrays(columns, ["query", "worst", "segment", "value"])
 
-    return queries.mapInArrow(run, "query bigint, segment int, value bigint")
+    tasks = queries.sparkSession.sparkContext.defaultParallelism
+    return queries.select("query", "worst").repartition(tasks, "query").mapInArrow(run, "query bigint, worst int, segment int, value bigint")

@@ -30,7 +30,7 @@ WINDOW = 1024
 END_ID = 0
 
 # Left-over ids that are held and packed together by a task.
-GROUP_IDS = 16_000_000
+GROUP_IDS = 4_000_000
 
 # Sequences written in one batch.
 OUTPUT_SEQUENCES = 2_000

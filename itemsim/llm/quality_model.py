@@ -27,9 +27,8 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from itemsim.llm.columns import columns_without, spare_prefix
+from itemsim.llm.columns import columns_without
 
 MEASURES = (
     "words (log)",
@@ -195,11 +194,11 @@ def fit_quality(sample: DataFrame) -> QualityModel:
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better) to ``docs``; a column of this name is replaced, all others are kept."""
-    kept, text = columns_without(docs, "score"), f"{spare_prefix(docs)}text"
+    kept = columns_without(docs, "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([measures(t) for t in batch.column(len(kept)).to_pylist()]).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(x))], [*kept, "score"])
+            x = np.array([measures(t.as_py()) for t in batch["text"]]).reshape(-1, len(MEASURES))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(x))], [*kept, "score"])
 
-    return docs.select(*kept, F.col("text").alias(text)).mapInArrow(run, docs.select(*kept).schema.add("score", "double"))
+    return docs.select(*kept).mapInArrow(run, docs.select(*kept).schema.add("score", "double"))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType
 
-from itemsim.llm.columns import columns_without, spare_prefix
+from itemsim.llm.columns import columns_without
 
 STEM_LETTERS = (4, 5, 6)
 
@@ -40,6 +40,9 @@ LEAST_LIFT = 3.0
 LEAST_RATIO = 15.0
 MOST_TERMS = 4096
 
+# Stems that a task counts before it passes their counts on.
+HELD_STEMS = 200_000
+
 NEAREST = 15
 PRIOR_WEIGHT = 0.5
 BLOCK = 64
@@ -135,12 +138,19 @@ def _stem_labels(sample: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(_WORD.findall((text or "").lower()))
-                seen[label > 0].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
+            for text, label in zip(*batch.columns, strict=True):
+                words = set(_WORD.findall((text.as_py() or "").lower()))
+                seen[label.as_py() > 0].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
+                if len(seen[0]) + len(seen[1]) > HELD_STEMS:
+                    yield counted(seen)
+                    seen = Counter(), Counter()
+        yield counted(seen)
+
+    def counted(seen: tuple[Counter, Counter]) -> pa.RecordBatch:
         stems = list(seen[0].keys() | seen[1].keys())
         columns = [stems, [seen[1][s] for s in stems], [seen[0][s] for s in stems]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], names)
+        kinds = pa.string(), pa.int64(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
     names = ["stem", "toxic", "clean"]
     parts = sample.select("text", "label").mapInArrow(run, "stem string, toxic bigint, clean bigint")
@@ -191,15 +201,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Columns of these names are replaced; all others, whatever their names, are kept.
     """
-    kept, text = columns_without(docs, "score", "evidence"), f"{spare_prefix(docs)}text"
+    kept = columns_without(docs, "score", "evidence")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = model.counter()
         for batch in batches:
-            scored = [model.score(stem_counts(automaton, t)) for t in batch.column(len(kept)).to_pylist()]
-            columns = [*batch.columns[:-1], pa.array([s for s, _ in scored], pa.float64())]
+            scored = [model.score(stem_counts(automaton, t.as_py())) for t in batch["text"]]
+            columns = [*batch.columns, pa.array([s for s, _ in scored], pa.float64())]
             columns.append(pa.array([e for _, e in scored], to_arrow_type(ArrayType(model.id_type))))
             yield pa.RecordBatch.from_arrays(columns, [*kept, "score", "evidence"])
 
     fields = docs.select(*kept).schema.add("score", "double").add("evidence", ArrayType(model.id_type))
-    return docs.select(*kept, F.col("text").alias(text)).mapInArrow(run, fields)
+    return docs.select(*kept).mapInArrow(run, fields)
+
+
+def below_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = model.counter()
+        for batch in batches:
+            clean = [model.score(stem_counts(automaton, t.as_py()))[0] < limit for t in batch["text"]]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

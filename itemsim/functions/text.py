@@ -99,11 +99,10 @@ def fixed4_text(value: Column | str) -> Column:
     hi = c - (c - frac)
     lo = frac - hi
     err = (hi * F.lit(10000.0) - p) + lo * F.lit(10000.0)
-    g = p + F.lit(0.5)
-    down = F.floor(g)
-    # p + 0.5 landing exactly on an integer is a tie only when the true
-    # product is not below it.
-    units = F.when((g == down) & (err < 0), down - 1).otherwise(down)
+    down = F.floor(p)
+    over = p - down.cast("double")
+    # A rest of exactly one half is rounded up only when the true product is not below it.
+    units = F.when((over > 0.5) | ((over == 0.5) & (err >= 0)), down + 1).otherwise(down)
     whole = whole0 + F.when(units >= 10000, F.lit(1)).otherwise(F.lit(0))
     units = F.when(units >= 10000, units - 10000).otherwise(units)
     frac_text = F.lpad(units.cast("string"), 4, "0")

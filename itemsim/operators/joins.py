@@ -20,7 +20,7 @@ def broadcast_row_limit(df: DataFrame) -> int:
 def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The rows are counted first (reading at most ``max_rows + 1`` of them), so a
+    The rows are counted first, each task passing on its count alone, so a
     side that grows with the data is never shipped whole to every task; a
     larger side is returned unmarked and Spark shuffles both sides instead.
     ``max_rows`` defaults to the session's ``spark.itemsim.broadcastMaxRows``,
@@ -28,5 +28,5 @@ def broadcast_if_small(small: DataFrame, max_rows: int | None = None) -> DataFra
     and counts), so a million rows stays within tens of megabytes.
     """
     limit = broadcast_row_limit(small) if max_rows is None else max_rows
-    n = small.limit(limit + 1).count()
+    n = small.count()
     return F.broadcast(small) if n <= limit else small

@@ -1,6 +1,7 @@
 """Item-to-item similarity: anchors, support thresholds and scores.
 
-The jobs here are single lazy plans: ratings -> pair rows -> exact moments ->
+The jobs here go from one table to the next, with small side tables counted
+and checkpointed on the way: ratings -> pair rows -> exact moments ->
 support filter -> item counts -> scores.  Anchor filters are applied to the
 lead ratings before the self-join, so only pairs that can survive are ever
 formed, and one aggregation feeds all three scores.

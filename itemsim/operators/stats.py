@@ -39,15 +39,18 @@ def user_rating_activity(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(k.alias("ratings"), (k * (k - 1) / 2).cast("bigint").alias("pair_rows"))
 
 
-def approx_item_rater_count(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """``(item_id, approx_raters)``: HyperLogLog++ estimate of distinct raters per item.
+def approx_item_rater_count(ratings: DataFrame, sketch_bits: int = 13) -> DataFrame:
+    """``(item_id, approx_raters)``: HyperLogLog estimate of distinct raters per item.
 
     Works on raw parsed lines as well as on current ratings: repeated lines and
     re-ratings hash to the same user and do not inflate the estimate.  The
-    sketch is merged across tasks, so no item's raters gather in one place.
+    sketch is merged across tasks, so no item's raters gather in one place.  An
+    item's sketch grows with its raters up to ``2 ** sketch_bits`` registers,
+    so the many items with few raters take few bytes; 13 bits give a standard
+    error of about 1%.
     """
     return ratings.groupBy("item_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd=relative_sd), F.lit(1)).cast("bigint").alias("approx_raters")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)), F.lit(1)).cast("bigint").alias("approx_raters")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from itemsim.operators.latest import first_and_last_by_key, latest_by_key
 from itemsim.sources.sinks import created_flag, save_table_if_absent
-from itemsim.sources.tables import new_run_dir, read_table
+from itemsim.sources.tables import new_run_dir, read_log
 from itemsim.sources.text_logs import (
     MOVIE_QUARANTINE_SQL,
     RATING_QUARANTINE_SQL,
@@ -39,7 +39,7 @@ def catalog_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_ratings_from_lines(read_table(spark, tables_dir, "rating_lines"))
+    return current_ratings_from_lines(read_log(spark, tables_dir, "rating_lines"))
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stored_current_ratings(spark: SparkSession, tables_dir: str, run_dir: str) -
 
 
 def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_from_lines(read_table(spark, tables_dir, "movie_lines"))
+    return catalog_from_lines(read_log(spark, tables_dir, "movie_lines"))
 
 
 # -- results -------------------------------------------------------------------
@@ -68,39 +68,39 @@ def current_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rating per valid rating line, duplicates unresolved."""
-    return parse_rating_text(read_table(spark, tables_dir, "rating_lines"))
+    return parse_rating_text(read_log(spark, tables_dir, "rating_lines"))
 
 
 def parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog row per valid catalog line, duplicates unresolved."""
-    return parse_movie_text(read_table(spark, tables_dir, "movie_lines"))
+    return parse_movie_text(read_log(spark, tables_dir, "movie_lines"))
 
 
 def latest_rating_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and item, the rating on its last valid line and that line's number."""
-    parsed = parse_rating_text(read_table(spark, tables_dir, "rating_lines"))
+    parsed = parse_rating_text(read_log(spark, tables_dir, "rating_lines"))
     return latest_by_key(parsed, ["user_id", "item_id"], "line_no", ["rating"])
 
 
 def latest_movie_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item id, title and genres of its last valid catalog line and that line's number."""
-    parsed = parse_movie_text(read_table(spark, tables_dir, "movie_lines"))
+    parsed = parse_movie_text(read_log(spark, tables_dir, "movie_lines"))
     return latest_by_key(parsed, ["item_id"], "line_no", ["title", "genres"])
 
 
 def rating_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating lines the ingest rejects, with the reason."""
-    return rating_quarantine(read_table(spark, tables_dir, "rating_lines"))
+    return rating_quarantine(read_log(spark, tables_dir, "rating_lines"))
 
 
 def movie_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog lines the ingest rejects."""
-    return movie_quarantine(read_table(spark, tables_dir, "movie_lines"))
+    return movie_quarantine(read_log(spark, tables_dir, "movie_lines"))
 
 
 def overwritten_ratings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys written on two or more valid lines, with the first and the winning rating."""
-    parsed = parse_rating_text(read_table(spark, tables_dir, "rating_lines"))
+    parsed = parse_rating_text(read_log(spark, tables_dir, "rating_lines"))
     return first_and_last_by_key(parsed, ["user_id", "item_id"], "line_no", "rating").where(
         F.col("lines") >= 2
     )
@@ -150,7 +150,7 @@ def load_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the rating log into a new ratings table and return its rows."""
     run = new_run_dir(spark, "load-ratings")
     ratings, _ = load_rating_log_into(
-        read_table(spark, tables_dir, "rating_lines"), run, _fresh_table_name(run, "ratings")
+        read_log(spark, tables_dir, "rating_lines"), run, _fresh_table_name(run, "ratings")
     )
     return ratings
 
@@ -159,7 +159,7 @@ def load_movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the catalog file into a new catalog table and return its rows."""
     run = new_run_dir(spark, "load-catalog")
     catalog, _ = load_movie_catalog_into(
-        read_table(spark, tables_dir, "movie_lines"), run, _fresh_table_name(run, "catalog")
+        read_log(spark, tables_dir, "movie_lines"), run, _fresh_table_name(run, "catalog")
     )
     return catalog
 

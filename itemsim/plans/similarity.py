@@ -23,7 +23,7 @@ from itemsim.plans.ingest import (
 from itemsim.plans.statistics import store_ratings
 from itemsim.sources.keyed_stores import KEYED_RATINGS_SQL, STORED_COUNTS_SQL, stored_item_counts
 from itemsim.sources.sinks import export_similarity_text, write_sorted_parquet
-from itemsim.sources.tables import new_run_dir, read_table
+from itemsim.sources.tables import new_run_dir, read_log, read_table
 
 # Name of the anchor list used by the standard similarity reports.
 LAUNCH_SET = "launch"
@@ -171,8 +171,8 @@ def full_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_to_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load both raw logs, merge fresh counts into the catalog, then score launch-anchor pairs."""
     run = new_run_dir(spark, "raw-job")
-    catalog, _ = load_movie_catalog_into(read_table(spark, tables_dir, "movie_lines"), f"{run}/catalog_load")
-    ratings, _ = load_rating_log_into(read_table(spark, tables_dir, "rating_lines"), f"{run}/rating_load")
+    catalog, _ = load_movie_catalog_into(read_log(spark, tables_dir, "movie_lines"), f"{run}/catalog_load")
+    ratings, _ = load_rating_log_into(read_log(spark, tables_dir, "rating_lines"), f"{run}/rating_load")
     merged = stats.upsert_item_counts(
         catalog.withColumn("rating_count", F.lit(None).cast("bigint")), stats.item_rating_count(ratings)
     )

@@ -18,7 +18,7 @@ from itemsim.sources.keyed_stores import (
     stored_item_counts,
 )
 from itemsim.sources.sinks import export_mean_ratings as write_mean_lines
-from itemsim.sources.tables import new_run_dir, read_table
+from itemsim.sources.tables import new_run_dir, read_log, read_table
 from itemsim.sources.text_logs import VALID_RATING_LINES_SQL, parse_rating_lines as parse_rating_text
 
 
@@ -43,7 +43,7 @@ def user_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_item_rater_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct rater count per item straight from valid log lines."""
-    return stats.approx_item_rater_count(parse_rating_text(read_table(spark, tables_dir, "rating_lines")))
+    return stats.approx_item_rater_count(parse_rating_text(read_log(spark, tables_dir, "rating_lines")))
 
 
 def catalog_with_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,48 +5,30 @@ row per line (``\\n``, ``\\r\\n`` or ``\\r`` ends a line).  Lines are numbered
 in the order one reader would meet them, files by path and then by position,
 so that "the later line wins" means what it means for a single log file.
 
-No global sort of the lines is needed.  Each input split (a file and the
-byte offset where its part starts) gets a dense number from a small table
-sorted by file and offset; within a split, rows keep their order, and
-``monotonically_increasing_id`` gives each row its index within the task
-in its low 33 bits.  A line's number is its split number shifted left by 33
-bits plus that index: increasing in file order, unique, and computed where
-the line is read.  The input files must not change while they are loaded.
+A line's ``line_no`` is its place, taken in the scan that reads it: a struct of
+the file's path, the byte offset of the input split and the row's index in the
+reading task.  Structs compare field by field, so a later place is larger.
+There is no second scan and no numbering of splits: wherever Spark cuts the
+files when the query runs, each line comes with its own place.  The input
+files must not change while they are loaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.operators.joins import broadcast_if_small
-from itemsim.sources.tables import shared_dir
 from itemsim.sources.text_logs import parse_movie_lines, parse_rating_lines
 
-# Low bits of monotonically_increasing_id holding a row's index within its task.
-ROW_INDEX_BITS = 33
-
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, value)`` for every line of the text files at ``path``, numbered in file order."""
-    raw = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_row"),
+    """``(line_no, value)`` for every line of the text files at ``path``; ``line_no`` orders them by file and position."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    # One row per input split (input size / split size rows): small enough to
-    # number in one ordered window and broadcast behind a size check.
-    shared_dir(spark)
-    splits = raw.select("_file", "_start").distinct()
-    numbered = splits.select(
-        "_file",
-        "_start",
-        (F.row_number().over(Window.orderBy("_file", "_start")) - 1).cast("bigint").alias("_split"),
-    ).checkpoint(eager=True)
-    index = F.col("_row").bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
-    line_no = F.shiftleft(F.col("_split"), ROW_INDEX_BITS) + index
-    return raw.join(broadcast_if_small(numbered), ["_file", "_start"]).select(line_no.alias("line_no"), "value")
+    return spark.read.text(path).select(place.alias("line_no"), "value")
 
 
 def load_items(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:

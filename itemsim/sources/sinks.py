@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from itemsim.functions.text import with_shortest_double_text
 from itemsim.operators.layouts import render
+from itemsim.sources.tables import shared_dir
 
 
 def save_table_if_absent(df: DataFrame, table: str, path: str | None = None) -> bool:
@@ -71,8 +72,13 @@ def numeric_id_order(item_col: str = "item_id") -> list:
 
 
 def export_mean_ratings(means: DataFrame, path: str) -> DataFrame:
-    """Write mean-rating lines sorted by integer id (ties by id text); return them."""
-    lines = mean_rating_lines(means)
+    """Write mean-rating lines sorted by integer id (ties by id text); return them.
+
+    The lines are computed once, into the shared folder: neither the sort nor
+    any use of the result computes the means again.
+    """
+    shared_dir(means.sparkSession)
+    lines = mean_rating_lines(means).checkpoint()
     write_sorted_lines(lines, path, numeric_id_order())
     return lines
 

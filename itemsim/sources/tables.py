@@ -16,17 +16,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer partitions than cores.
+def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a log table ``(line_no, value)``, spread over the cores when it is stored in few parts.
 
-    A table stored as one large row group is read by one task; CPU-heavy
-    parsing then runs on one core.  Large inputs already arrive in many
-    splits and are left as they are.
+    A table stored as one large row group is read by one task, and CPU-heavy
+    parsing would then run on one core.  The number of parts is that of the
+    plain scan, which is known without running anything; a log with at least
+    half as many parts as there are cores is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    lines = read_table(spark, tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_no") if 2 * lines.rdd.getNumPartitions() < cores else lines
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -72,3 +72,20 @@ def test_compressed_and_plain_files_together(spark, scratch):
     assert [r.value for r in rows] == ["1::0000001::4", "1::0000001::6", "1::0000001::9", "2::0000002::3"]
     current = {(r.user_id, r.item_id): r.rating for r in current_ratings_from_lines(read_raw_lines(spark, scratch)).collect()}
     assert current == {("1", "0000001"): 9, ("2", "0000002"): 3}
+
+
+def test_lines_survive_other_splits_at_run_time(spark, scratch):
+    lines = [f"{i}::0000001::5" for i in range(3000)]
+    _write(scratch, {"a.dat": lines[:1000], "c.dat": lines[1000:]})
+    keys = "spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"
+    old = [spark.conf.get(k, None) for k in keys]
+    try:
+        spark.conf.set(keys[0], "4")
+        spark.conf.set(keys[1], "0")
+        frame = read_raw_lines(spark, scratch)
+        spark.conf.set(keys[0], "9")
+        rows = frame.select("*").collect()
+    finally:
+        for k, v in zip(keys, old, strict=True):
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert [r.value for r in sorted(rows, key=lambda r: r.line_no)] == lines

@@ -2,19 +2,23 @@
 
 A tokenizer that splits texts into words, numbers and punctuation before it
 merges gives a word the same ids wherever it stands, so a text's ids are those
-of its words in a row.  Words are cut at single spaces and line ends and looked
-up in a bounded cache.  New ones made of letters go through the tokenizer many
-in one call; punctuation at their end is looked up apart.  Texts where white
-space meets white space, and so may merge, are encoded whole.
+of its words in a row.  Words are cut at single spaces and line ends, and the
+distinct ones are looked up in a bounded cache.  New ones made of letters go
+through the tokenizer many in one call; punctuation at their end is looked up
+apart.  Texts where white space meets white space, and so may merge, are
+encoded whole.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from functools import cache
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Punctuation that a tokenizer separates from the letters before it and keeps in one piece.
@@ -44,7 +48,8 @@ class WordEncoder:
         self._reset()
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The fast call leaves out each token's place in the text, which nothing here needs.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _reset(self) -> None:
         self.index: dict[str, int] = {}
@@ -123,44 +128,47 @@ class WordEncoder:
                 some, size = [], 0
         return out + self._encode(some)
 
-    def _cut(self, text: str) -> list[str] | None:
-        """The words of a text; None if it has to be encoded whole."""
-        if not text:
-            return []
+    def _cut(self, text: str) -> str | None:
+        """A text with ``\\0`` between its words; None if it has to be encoded whole."""
+        if not text or "\0" in text:
+            return None
         if self.folds:
             if "<|" in text or _SEPARATORS.search(text):
                 return None
             try:
                 text.encode("latin-1")
             except UnicodeEncodeError:
-                return text.split()
-            return text.lower().split()
-        if "\0" in text or "\n\n" in text or "\n " in text or text[0] == "\n" or text[-1] == "\n":
+                return "\0".join(text.split()) or None
+            return "\0".join(text.lower().split()) or None
+        if "\n\n" in text or "\n " in text or text[0] == "\n" or text[-1] == "\n":
             return None
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0")
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.index) > CACHE_WORDS:
             self._reset()
-        parts = [self._cut(t) for t in texts]
-        apart = {i: np.array(self._ids(texts[i]), dtype=np.uint32) for i, p in enumerate(parts) if p is None}
-        parts = [p or [] for p in parts]
-        self._learn(list(set().union(*parts).difference(self.index)))
-        bounds = np.r_[0, np.cumsum([len(p) for p in parts])]
-        words = chain.from_iterable(parts)
-        at = np.fromiter(map(self.index.__getitem__, words), dtype=np.int64, count=int(bounds[-1]))
+        parts = pc.split_pattern(pa.array(map(self._cut, texts), pa.large_string()), "\0")
+        apart = set(np.flatnonzero(parts.is_null()).tolist())
+        bounds = np.r_[0, np.cumsum(parts.value_lengths().fill_null(0))]
+        words = parts.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.index])
+        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[words.indices]
         if self.unsafe:
             flags = np.zeros(len(self.index), dtype=bool)
             flags[self.unsafe] = True
-            bad = np.flatnonzero(flags[at])
-            for i in set((np.searchsorted(bounds, bad, side="right") - 1).tolist()):
-                apart[i] = np.array(self._ids(texts[i]), dtype=np.uint32)
+            apart.update((np.searchsorted(bounds, np.flatnonzero(flags[at]), side="right") - 1).tolist())
         ids, lengths = self._in_a_row(at)
         ends = np.r_[0, np.cumsum(lengths)][bounds]
-        return [apart[i] if i in apart else ids[ends[i] : ends[i + 1]] for i in range(len(texts))]
+        return [
+            np.array(self._ids(text), dtype=np.uint32) if i in apart else ids[ends[i] : ends[i + 1]]
+            for i, text in enumerate(texts)
+        ]
 
 
 @cache
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The process's own encoder for a tokenizer file, so that tasks of one worker share its cache."""
+    # Spark's tasks keep the cores busy; threads of the tokenizer's own would only add work.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_file)

@@ -229,6 +229,11 @@ def _counts_sql(ratings_sql: str) -> str:
     return f"SELECT item_id, count(*) AS rating_count FROM ({ratings_sql}) GROUP BY item_id"
 
 
+def scores_sql(ratings_sql: str) -> str:
+    """All scores of every co-rated pair of the ratings that ``ratings_sql`` selects."""
+    return _scores_sql(_moments_sql(_pairs_sql(ratings_sql)), _counts_sql(ratings_sql))
+
+
 CORATING_PAIRS_SQL = _pairs_sql(CURRENT_RATINGS_SQL)
 PAIR_MOMENTS_SQL = _moments_sql(CORATING_PAIRS_SQL)
 ALL_PAIRS_SIMILARITY_SQL = _scores_sql(PAIR_MOMENTS_SQL, _counts_sql(CURRENT_RATINGS_SQL))

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from itemsim.plans import ingest, similarity, statistics
+from itemsim.plans import ingest, recommendations, similarity, statistics
 
 TABLES = ["movie_lines", "rating_lines", "movie_store", "rating_store", "anchor_sets"]
 
@@ -43,6 +43,8 @@ CASES = [
     (similarity.basic_similarity_job, similarity.BASIC_SIMILARITY_JOB_SQL),
     (similarity.full_similarity_job, similarity.FULL_SIMILARITY_JOB_SQL),
     (similarity.raw_to_similarity_job, similarity.RAW_TO_SIMILARITY_JOB_SQL),
+    (recommendations.top_similar_movies, recommendations.TOP_SIMILAR_MOVIES_SQL),
+    (recommendations.suggest_unrated_movies, recommendations.SUGGEST_UNRATED_MOVIES_SQL),
 ]
 
 

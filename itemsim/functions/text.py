@@ -16,12 +16,18 @@ code generation.  NULL and NaN are written ``NaN``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most significant digits a double can need for an exact round trip.
 _MAX_DIGITS = 17
 
+# Significant digits that every double of the normal range keeps, and where that range starts.
+_SAFE_DIGITS = 15
+_SMALLEST_NORMAL = 2.2250738585072014e-308
+
 # Veltkamp splitting constant 2**27 + 1, used for an error-free product.
 _SPLITTER = 134217729.0
 
@@ -39,13 +45,16 @@ def with_shortest_double_text(df: DataFrame, source: str, target: str) -> DataFr
     """
     x = F.col(source).cast("double")
     tmp = f"__{target}_sci"
-    # Shortest scientific form: fewest significant digits whose text parses
-    # back to exactly the same double.
-    candidates = []
-    for digits in range(1, _MAX_DIGITS + 1):
-        text = F.format_string(f"%.{digits - 1}e", x)
-        candidates.append(F.when(text.try_cast("double") == x, text))
-    df = df.withColumn(tmp, F.coalesce(*candidates))
+
+    def shortest(digit_counts: Sequence[int]) -> Column:
+        """The first text with so many digits that reads back as exactly the same double."""
+        texts = [F.format_string(f"%.{digits - 1}e", x) for digits in digit_counts]
+        return F.coalesce(*[F.when(text.try_cast("double") == x, text) for text in texts])
+
+    # 15 digits hold every shorter text with zeros after it, which are cut off
+    # below; only doubles under the normal range have fewer digits to give.
+    every, usual = range(1, _MAX_DIGITS + 1), range(_SAFE_DIGITS, _MAX_DIGITS + 1)
+    df = df.withColumn(tmp, F.when(F.abs(x) < F.lit(_SMALLEST_NORMAL), shortest(every)).otherwise(shortest(usual)))
     sci = F.col(tmp)
     pattern = r"^(-?)([0-9])\.?([0-9]*)e([+-][0-9]+)$"
     parts = {

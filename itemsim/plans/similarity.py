@@ -4,6 +4,16 @@ Each function named after a result takes ``(spark, tables_dir)``.  Pair
 queries over every co-rated pair grow with the sum of k(k-1)/2 over users;
 anchor-led queries filter the lead ratings first and grow with the anchors'
 ratings times their raters' activity.
+
+A result that reads the current ratings several times first writes them to
+the shared folder and leaves them there, as the result is read later.  To make
+several results from one copy, and to have it removed after use, store the
+ratings in a job's folder and pass them on::
+
+    with job_folder(spark, "reports") as folder:
+        ratings = stored_current_ratings(spark, tables_dir, folder)
+        item_similarity_full(spark, tables_dir, ratings).write.parquet(...)
+        anchor_set_similarity(spark, tables_dir, ratings).write.parquet(...)
 """
 
 from __future__ import annotations
@@ -31,9 +41,9 @@ LAUNCH_SET = "launch"
 PAIR_ORDER = ["item_a", "item_b"]
 
 
-def job_ratings(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Current ratings of the rating log, written once for a job that reads them repeatedly."""
-    return stored_current_ratings(spark, tables_dir, new_run_dir(spark, label))
+def job_ratings(spark: SparkSession, tables_dir: str, label: str, ratings: DataFrame | None = None) -> DataFrame:
+    """``ratings`` if given, else the rating log's current ratings, written once as the job reads them repeatedly."""
+    return ratings if ratings is not None else stored_current_ratings(spark, tables_dir, new_run_dir(spark, label))
 
 
 def launch_anchors(spark: SparkSession, tables_dir: str, support_override: int | None = None) -> DataFrame:
@@ -42,76 +52,76 @@ def launch_anchors(spark: SparkSession, tables_dir: str, support_override: int |
     )
 
 
-def corating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corating_pairs(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Every user's pairs of distinct rated items with both ratings."""
-    return pair_rows(job_ratings(spark, tables_dir, "corating-pairs"))
+    return pair_rows(job_ratings(spark, tables_dir, "corating-pairs", ratings))
 
 
-def pair_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_moments(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Exact co-rater count and rating sums per co-rated pair."""
-    return all_pair_moments(job_ratings(spark, tables_dir, "pair-moments"))
+    return all_pair_moments(job_ratings(spark, tables_dir, "pair-moments", ratings))
 
 
-def pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pearson_similarity(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Pearson correlation per co-rated pair (0 when undefined)."""
-    return sim.pearson_similarity(job_ratings(spark, tables_dir, "pearson-similarity"))
+    return sim.pearson_similarity(job_ratings(spark, tables_dir, "pearson-similarity", ratings))
 
 
-def cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cosine_similarity(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Cosine of co-raters' raw ratings per co-rated pair."""
-    return sim.cosine_similarity(job_ratings(spark, tables_dir, "cosine-similarity"))
+    return sim.cosine_similarity(job_ratings(spark, tables_dir, "cosine-similarity", ratings))
 
 
-def jaccard_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def jaccard_similarity(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Jaccard overlap of rater sets per co-rated pair."""
-    return sim.jaccard_similarity(job_ratings(spark, tables_dir, "jaccard-similarity"))
+    return sim.jaccard_similarity(job_ratings(spark, tables_dir, "jaccard-similarity", ratings))
 
 
-def all_pairs_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_pairs_similarity(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Pearson, cosine, Jaccard and support for every co-rated pair."""
-    return sim.all_pairs_similarity(job_ratings(spark, tables_dir, "all-pairs-similarity"))
+    return sim.all_pairs_similarity(job_ratings(spark, tables_dir, "all-pairs-similarity", ratings))
 
 
-def filter_anchor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_anchor_items(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Co-rated pairs led by a launch anchor, with their co-rater count."""
-    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-anchor-items"), launch_anchors(spark, tables_dir))
+    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-anchor-items", ratings), launch_anchors(spark, tables_dir))
     return moments.select("item_a", "item_b", "n")
 
 
-def filter_min_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_min_support(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Launch-anchor pairs with at least their anchor's required co-raters."""
-    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-min-support"), launch_anchors(spark, tables_dir))
+    moments = sim.anchored_moments(job_ratings(spark, tables_dir, "filter-min-support", ratings), launch_anchors(spark, tables_dir))
     return moments.where(F.col("n") >= F.col("min_support")).select("item_a", "item_b", "n")
 
 
-def item_similarity_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_similarity_basic(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Cosine, Pearson and support for launch-anchor pairs, no threshold."""
-    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "item-similarity-basic"), launch_anchors(spark, tables_dir))
+    return sim.item_similarity_basic(job_ratings(spark, tables_dir, "item-similarity-basic", ratings), launch_anchors(spark, tables_dir))
 
 
-def item_similarity_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_similarity_full(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """The standard report: all scores and counts for launch-anchor pairs meeting their threshold."""
-    return sim.item_similarity_full(job_ratings(spark, tables_dir, "item-similarity-full"), launch_anchors(spark, tables_dir))
+    return sim.item_similarity_full(job_ratings(spark, tables_dir, "item-similarity-full", ratings), launch_anchors(spark, tables_dir))
 
 
-def item_similarity_full_min2(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_similarity_full_min2(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """The standard report with at least two co-raters for every anchor."""
     return sim.item_similarity_full(
-        job_ratings(spark, tables_dir, "item-similarity-full-min2"), launch_anchors(spark, tables_dir, support_override=2)
+        job_ratings(spark, tables_dir, "item-similarity-full-min2", ratings), launch_anchors(spark, tables_dir, support_override=2)
     )
 
 
-def anchor_similarity_either_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anchor_similarity_either_side(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """Every neighbour of each launch anchor, the anchor always first."""
     return sim.item_similarity_full(
-        job_ratings(spark, tables_dir, "anchor-similarity-either-side"), launch_anchors(spark, tables_dir), side="either"
+        job_ratings(spark, tables_dir, "anchor-similarity-either-side", ratings), launch_anchors(spark, tables_dir), side="either"
     )
 
 
-def anchor_set_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anchor_set_similarity(spark: SparkSession, tables_dir: str, ratings: DataFrame | None = None) -> DataFrame:
     """The standard report for every named anchor list at once, tagged with its name."""
     anchors = sim.anchor_table(read_table(spark, tables_dir, "anchor_sets"), set_name=None)
-    return sim.anchored_similarity(job_ratings(spark, tables_dir, "anchor-set-similarity"), anchors)
+    return sim.anchored_similarity(job_ratings(spark, tables_dir, "anchor-set-similarity", ratings), anchors)
 
 
 def _rendered_and_written(spark: SparkSession, rows: DataFrame, layout: str, label: str) -> DataFrame:

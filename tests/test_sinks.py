@@ -2,16 +2,20 @@
 
 import glob
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from itemsim.operators import similarity as sim
+from itemsim.plans import similarity
+from itemsim.plans.ingest import materialize
 from itemsim.sources.sinks import (
     export_mean_ratings,
     export_similarity_text,
     save_table_if_absent,
     write_sorted_parquet,
 )
+from itemsim.sources.tables import job_folder
 
 
 def test_save_table_if_absent(spark, scratch):
@@ -67,3 +71,15 @@ def test_similarity_text_files_in_pair_order(spark, scratch):
     assert text == [r.line for r in lines.orderBy("item_a", "item_b").collect()]
     keys = [tuple(t.split("\t")[:2]) for t in text]
     assert keys == sorted(keys) and len(keys) == rows.count()
+
+
+def test_results_share_ratings_of_a_job_folder(spark):
+    ratings = spark.createDataFrame([("u", "a", 3), ("u", "b", 4), ("v", "a", 5)], "user_id string, item_id string, rating int")
+    with job_folder(spark, "reports") as folder:
+        stored = materialize(ratings, f"{folder}/ratings")
+        # The folder of tables does not exist: both results come from the stored ratings alone.
+        assert [tuple(r) for r in similarity.pair_moments(spark, "/none", stored).collect()] == [("a", "b", 1, 3, 4, 9, 16, 12)]
+        assert similarity.jaccard_similarity(spark, "/none", stored).first().jaccard == 0.5
+        files = Path(folder.removeprefix("file:"))
+        assert (files / "ratings").is_dir()
+    assert files.parent.is_dir() and not files.exists()

@@ -32,7 +32,8 @@ def _fixed4(x):
 def _values():
     rnd = random.Random(7)
     vals = [0.1, 4.9999999999999996e-05, 1e-4, 1e7, 1234567.0, 0.001, -0.5, 1.0e23, 1.0000000000000002, 0.03125, -0.03125,
-            0.00005, 0.12345, 0.99995, 7.0, 6.666666666666667, 9999999.0, 0.0009999, 0.0, -1.0]
+            0.00005, 0.12345, 0.99995, 7.0, 6.666666666666667, 9999999.0, 0.0009999, 0.0, -1.0,
+            1.5e-310, 2.2250738585072014e-308]
     for _ in range(3000):
         vals.append(rnd.randint(-10**6, 10**6) / rnd.randint(1, 10**6))
         vals.append((2 * rnd.randint(-20000, 20000) + 1) / 20000)

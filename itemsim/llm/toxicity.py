@@ -1,19 +1,21 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors.  A vector's
-terms are word stems (a word's first four, five or six letters), and only
-stems that are clearly more frequent under one label than the other count:
-the rest of a text says nothing about toxicity and would drown what does.
+Texts are compared by the exact cosine of their TF-IDF vectors over all their
+words.  A word's term is its stem, its first six letters.  Starts of four or
+five letters are terms as well where they are clearly more frequent under one
+label, so that inflected forms of a telling word meet.  Each term weighs more
+the better it tells the labels apart; otherwise the bulk of a text, which says
+little about toxicity, would drown what does.
 
-The labelled examples stand in an inverted index whose postings are kept in
-blocks with each term's largest weight in a block.  These weights bound the
-cosine of any example in a block, so blocks are visited by falling bound until
-the bound is no better than the worst of the nearest examples found.
+The labelled examples stand in an inverted index.  Terms that many examples
+hold are kept as rows of a dense matrix instead, which a batch of texts is
+multiplied with at once.
 
 A score is the share of toxic examples among the nearest, weighted by
-closeness, with the toxicity rate of examples without any such stem as a
-prior.  A text without any gets that rate.  NULL and empty texts are such
-texts.  Repeated rows get equal scores; without usable labels every score is 0.
+closeness, with the toxicity rate of examples without any word as a prior.  A
+text that shares no term with an example gets that rate, as do NULL and empty
+texts.  Repeated rows get equal scores; without usable labels every score is 0,
+or 1 when all are toxic.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,114 +35,172 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from itemsim.llm.columns import columns_without
 
-STEM_LETTERS = (4, 5, 6)
+# Letters of a word's stem, and of the shorter starts that count where they mark a label.
+STEM_LETTERS = 6
+START_LETTERS = (4, 5)
 
-# A term must be this much more frequent under one label, with this likelihood ratio, and at most so many are kept.
+# A start marks a label when it is this much more frequent under it, with this likelihood ratio.
 LEAST_LIFT = 3.0
 LEAST_RATIO = 15.0
-MOST_TERMS = 4096
+
+# Weight, before the square root, of a term that both labels hold equally often.
+PLAIN_WEIGHT = 0.1
 
 # Stems that a task counts before it passes their counts on.
 HELD_STEMS = 200_000
 
 NEAREST = 15
+
+# An example counts by this power of its cosine, so that a near copy outweighs many loosely related texts.
+CLOSENESS = 3
 PRIOR_WEIGHT = 0.5
-BLOCK = 64
 
-_WORD = regex.compile(r"\p{L}{4,}")
+# Terms in more than this share of the examples stand in the dense matrix.
+DENSE_SHARE = 1 / 10
+
+# Lists of up to so many postings are added up together, longer ones each by itself.
+LONG_LIST = 800
+
+# Texts compared at once, and bytes of text split into words at once.
+TEXTS = 64
+SPLIT_BYTES = 8 << 20
+
+_WORD = regex.compile(r"\p{L}+")
+
+Vector = tuple[np.ndarray, np.ndarray]
+
+
+def label_ratio(a, b, toxic, clean, log):
+    """Log-likelihood ratio of separate rates against one rate, for terms that ``a`` toxic and ``b`` clean texts hold."""
+    rate = (a + b) / (toxic + clean)
+    return 2 * (a * log((a + 1e-9) / (toxic * rate)) + b * log((b + 1e-9) / (clean * rate)))
+
+
+def label_lift(a, b, toxic, clean):
+    """How many times as frequent a term is in toxic texts as in clean ones."""
+    return ((a + 0.5) / (toxic + 1)) / ((b + 0.5) / (clean + 1))
 
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples as an inverted index with block maxima."""
+    """Labelled examples as an inverted index; ``stems`` and ``weights`` are by term."""
 
-    stems: list[str]
-    idf: np.ndarray
+    stems: pa.Array
+    weights: np.ndarray
     prior: float
+    starts: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
     id_type: DataType = field(default_factory=LongType)
     ids: list = field(default_factory=list)
     labels: np.ndarray = field(default_factory=lambda: np.empty(0))
-    postings: dict = field(default_factory=dict)  # (term, block) -> (places in block, weights)
-    most: np.ndarray = field(default_factory=lambda: np.empty((0, 0)))  # term x block
-
-    def counter(self) -> ahocorasick.Automaton:
-        """Finds all stems of the model in one pass over a text."""
-        automaton = ahocorasick.Automaton()
-        for i, stem in enumerate(self.stems):
-            automaton.add_word(stem, (i, len(stem)))
-        if self.stems:
-            automaton.make_automaton()
-        return automaton
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), dtype=np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def add_examples(self, rows: list[tuple]) -> None:
-        """``rows``: (id, label, counts), each with a term; similar ones are placed together to tighten the bounds."""
-        rows = sorted(rows, key=lambda r: (max(r[2], key=lambda t: (self.idf[t], t)), str(r[0]), r[1], sorted(r[2].items())))
-        self.ids, self.labels = [r[0] for r in rows], np.array([r[1] for r in rows], dtype=float)
-        self.most = np.zeros((len(self.stems), -(-len(rows) // BLOCK)))
-        lists: dict[tuple[int, int], list] = {}
-        for at, (_, _, counts) in enumerate(rows):
-            for term, weight in zip(*map(np.ndarray.tolist, self.vector(counts)), strict=True):
-                lists.setdefault((term, at // BLOCK), []).append((at % BLOCK, weight))
-        for (term, block), some in lists.items():
-            places, weights = zip(*some, strict=True)
-            self.postings[term, block] = np.array(places), np.array(weights)
-            self.most[term, block] = max(weights)
-
-    def nearest(self, counts: Counter, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` examples nearest to a vector, ties by place."""
-        terms, weights = self.vector(counts)
-        bounds = weights @ self.most[terms]
-        at, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(at) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                if (posting := self.postings.get((term, block))) is not None:
-                    found[posting[0]] += weight * posting[1]
-            near = np.flatnonzero(found)
-            at, cosines = np.r_[at, near + block * BLOCK], np.r_[cosines, found[near]]
-            order = np.lexsort((at, -np.round(cosines, 12)))[:k]
-            at, cosines = at[order], cosines[order]
-        return at, cosines
-
-    def score(self, counts: Counter) -> tuple[float, list]:
-        """Score and the ids of the examples it rests on."""
-        if not counts or not self.ids:
-            return self.prior, []
-        at, cosines = self.nearest(counts)
-        weights = cosines**2
-        score = (weights @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (weights.sum() + PRIOR_WEIGHT)
-        return float(min(1.0, max(0.0, score))), [self.ids[i] for i in at.tolist()]
-
-
-def stem_counts(automaton: ahocorasick.Automaton, text: str | None) -> Counter:
-    """How often each of the automaton's stems starts a word of ``text``."""
-    counts: Counter = Counter()
-    if not text or not len(automaton):
-        return counts
-    lower = text.lower()
-    for end, (term, length) in automaton.iter(lower):
-        start = end - length + 1
-        if not start or not lower[start - 1].isalpha():
-            counts[term] += 1
-    return counts
-
-
-def _stem_labels(sample: DataFrame) -> DataFrame:
-    """``(stem, toxic, clean)``: numbers of sample texts that hold each stem, by label."""
+    ends: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))  # term t has the postings ends[t] to ends[t + 1]
+    places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    values: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1.0)
+
+    def add_examples(self, ids: list, labels: np.ndarray, rows: list[Vector]) -> None:
+        """``rows``: terms and their counts in each example."""
+        self.ids, self.labels = ids, np.asarray(labels, dtype=float)
+        terms = np.concatenate([t for t, _ in rows])
+        order = np.argsort(terms, kind="stable")
+        self.ends = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(self.weights)))]
+        self.places = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t, _ in rows])[order]
+        self.values = np.concatenate([self.vector(*r)[1].astype(np.float32) for r in rows])[order]
+
+    def dense(self) -> Vector:
+        """Each term's row in the matrix of frequent terms, or -1, and the matrix."""
+        frequent = np.flatnonzero(np.diff(self.ends) > max(LONG_LIST, DENSE_SHARE * len(self.ids)))
+        row, matrix = np.full(len(self.weights), -1), np.zeros((len(frequent), len(self.ids)))
+        row[frequent] = np.arange(len(frequent))
+        for at, term in enumerate(frequent.tolist()):
+            some = slice(self.ends[term], self.ends[term + 1])
+            matrix[at, self.places[some]] = self.values[some]
+        return row, matrix
+
+    def nearest(self, rows: list[Vector], dense: Vector, k: int = NEAREST) -> Iterator[Vector]:
+        """For each of ``rows`` (terms and counts), places and cosines of the ``k`` nearest examples, ties by place."""
+        row, matrix = dense
+        places = self.places.astype(np.int64)  # numpy would convert each list again
+        for first in range(0, len(rows), TEXTS):
+            vectors = [self.vector(*r) for r in rows[first : first + TEXTS]]
+            frequent = np.zeros((len(vectors), len(matrix)))
+            for i, (terms, weights) in enumerate(vectors):
+                at = row[terms]
+                frequent[i, at[at >= 0]] = weights[at >= 0]
+            for cosines, (terms, weights) in zip(frequent @ matrix, vectors, strict=True):
+                sizes = self.ends[terms + 1] - self.ends[terms]
+                long = (row[terms] < 0) & (sizes > LONG_LIST)
+                for start, end, weight in zip(self.ends[terms[long]].tolist(), self.ends[terms[long] + 1].tolist(), weights[long].tolist(), strict=True):
+                    cosines[places[start:end]] += weight * self.values[start:end]
+                short = sizes <= LONG_LIST
+                sizes = sizes[short]
+                # The short lists' postings, one list after the other.
+                some = np.arange(sizes.sum()) + np.repeat(self.ends[terms[short]] - np.cumsum(sizes) + sizes, sizes)
+                cosines += np.bincount(places[some], self.values[some] * np.repeat(weights[short], sizes), minlength=len(cosines))
+                least = np.partition(cosines, -k)[-k] - 1e-12 if len(cosines) > k else 0.0
+                near = np.flatnonzero((cosines >= least) & (cosines > 0))
+                near = near[np.lexsort((near, -np.round(cosines[near], 12)))[:k]]
+                yield near, cosines[near]
+
+    def score(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
+        """Score of each text and the ids of the examples it rests on."""
+        if not self.ids:
+            yield from ((self.prior, []) for _ in range(len(texts)))
+            return
+        dense = self.dense()
+        for rows in term_counts(texts, self.stems, self.starts):
+            for at, cosines in self.nearest(rows, dense):
+                weights = cosines**CLOSENESS
+                score = (weights @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (weights.sum() + PRIOR_WEIGHT)
+                yield round(float(min(1.0, max(0.0, score))), 12), [self.ids[i] for i in at.tolist()]
+
+
+def _split(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Words of runs of texts: where each text's words end, the words' places in a list of distinct words, that list."""
+    texts = pc.fill_null(texts, "")
+    sizes = np.cumsum(np.asarray(pc.binary_length(texts)), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + SPLIT_BYTES)))
+        words = pc.split_pattern_regex(pc.utf8_lower(texts[first:last]), r"\PL+")
+        found = words.flatten().dictionary_encode()
+        yield np.r_[0, np.cumsum(np.asarray(pc.list_value_length(words)))], np.asarray(found.indices), found.dictionary
+        first = last
+
+
+def term_counts(texts: pa.Array, stems: pa.Array | None, starts: pa.Array) -> Iterator[list]:
+    """Terms and their counts in each text, in runs of texts.
+
+    Terms are places in ``stems``, or text when that is None.  A start that
+    marks a label has a ``^`` before it, as it may also be a whole word.
+    """
+    for ends, words, distinct in _split(texts):
+        length = pc.utf8_length(distinct)
+        terms = [pc.if_else(pc.greater(length, 0), pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS), None)]
+        for n in START_LETTERS:
+            start = pc.utf8_slice_codeunits(distinct, 0, n)
+            marks = pc.and_(pc.greater(length, n), pc.is_in(start, value_set=starts))
+            terms.append(pc.if_else(marks, pc.binary_join_element_wise("^", start, ""), None))
+        every = pc.unique(pa.chunked_array(terms).drop_null()) if stems is None else stems
+        table = np.stack([np.asarray(pc.fill_null(pc.index_in(t, value_set=every, skip_nulls=True), -1)) for t in terms], 1)
+        rows = []
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            found = table[words[start:end]].ravel()
+            rows.append(np.unique(found[found >= 0], return_counts=True))
+        yield [(every.take(pa.array(t)), c) for t, c in rows] if stems is None else rows
+
+
+def _start_labels(sample: DataFrame) -> DataFrame:
+    """``(stem, toxic, clean)``: numbers of sample texts that hold each start of a longer word, by label."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
         for batch in batches:
             for text, label in zip(*batch.columns, strict=True):
                 words = set(_WORD.findall((text.as_py() or "").lower()))
-                seen[label.as_py() > 0].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
+                seen[label.as_py() > 0].update({w[:n] for w in words for n in START_LETTERS if len(w) > n})
                 if len(seen[0]) + len(seen[1]) > HELD_STEMS:
                     yield counted(seen)
                     seen = Counter(), Counter()
@@ -161,38 +221,49 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Learn from a bounded ``sample (doc_id, text, label)``, label 1 being toxic."""
     n = {r["toxic"]: r["n"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(True, 0), n.get(False, 0)
+    id_type = sample.schema["doc_id"].dataType
     if not toxic or not clean:
-        return ToxicityModel([], np.empty(0), float(bool(toxic)))
-    a, b = F.col("toxic"), F.col("clean")
-    rate = (a + b) / (toxic + clean)
-    # Log-likelihood ratio of separate rates against one rate, for the texts that hold the stem.
-    ratio = 2 * (a * F.log((a + 1e-9) / (toxic * rate)) + b * F.log((b + 1e-9) / (clean * rate)))
-    lift = ((a + 0.5) / (toxic + 1)) / ((b + 0.5) / (clean + 1))
-    chosen = (
-        _stem_labels(sample)
-        .where((ratio >= LEAST_RATIO) & ((lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT)))
-        .orderBy(ratio.desc(), "stem")
-        .limit(MOST_TERMS)
-        .collect()
-    )
-    idf = np.log((toxic + clean + 1) / np.array([r["toxic"] + r["clean"] for r in chosen], dtype=float))
-    model = ToxicityModel([r["stem"] for r in chosen], idf, toxic / (toxic + clean), sample.schema["doc_id"].dataType)
+        return ToxicityModel(pa.array([], pa.string()), np.empty(0), float(bool(toxic)), id_type=id_type)
+    counts = F.col("toxic"), F.col("clean"), toxic, clean
+    lift = label_lift(*counts)
+    marks = (label_ratio(*counts, F.log) >= LEAST_RATIO) & ((lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT))
+    starts = pa.array(sorted(r["stem"] for r in _start_labels(sample).where(marks).collect()), pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.counter()
         for batch in batches:
-            found = [stem_counts(automaton, t) for t in batch.column(1).to_pylist()]
-            columns = [batch.column(0), batch.column(2), pa.array([list(c) for c in found], pa.list_(pa.int32()))]
-            columns.append(pa.array([list(c.values()) for c in found], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "terms", "counts"])
-
-    kind = sample.schema["doc_id"].dataType.simpleString()
-    vectors = sample.select("doc_id", "text", "label").mapInArrow(run, f"doc_id {kind}, label int, terms array<int>, counts array<int>")
+            at = 0
+            for rows in term_counts(batch["text"], None, starts):
+                ends = pa.array(np.r_[0, np.cumsum([len(c) for _, c in rows])], pa.int32())
+                terms = pa.ListArray.from_arrays(ends, pa.concat_arrays([t for t, _ in rows]))
+                times = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([c for _, c in rows]), pa.int32()))
+                part = batch.slice(at, len(rows))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], part["text_key"], terms, times], names)
+                at += len(rows)
+
+    names = ["doc_id", "label", "text_key", "terms", "times"]
+    kinds = f"doc_id {id_type.simpleString()}, label int, text_key bigint, terms array<string>, times array<int>"
     # As many rows as the sample at most.
-    rows = [(r["doc_id"], int(r["label"] > 0), Counter(dict(zip(r["terms"], r["counts"], strict=True)))) for r in vectors.collect()]
-    bare = [label for _, label, counts in rows if not counts]
-    model.prior = (sum(bare) + toxic / (toxic + clean)) / (len(bare) + 1)
-    model.add_examples([r for r in rows if r[2]])
+    found = sample.select("doc_id", "text", "label", F.xxhash64("text").alias("text_key")).mapInArrow(run, kinds).toArrow().combine_chunks()
+    ids, labels = found["doc_id"].to_pylist(), (np.asarray(found["label"]) > 0).astype(int)
+    ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(found["terms"])))]
+    keys, times = found["text_key"].to_pylist(), np.asarray(pc.list_flatten(found["times"]))
+    coded = pc.list_flatten(found["terms"]).combine_chunks().dictionary_encode()
+    terms = np.asarray(coded.indices)
+    del found  # the terms as text take most of the memory here
+
+    held = np.bincount(terms, minlength=len(coded.dictionary)).astype(float)
+    in_toxic = np.bincount(terms, np.repeat(labels, np.diff(ends)), minlength=len(held))
+    counts = in_toxic, held - in_toxic, toxic, clean
+    # A lift below the least one counts for less, however sure it is.
+    tells = np.maximum(0, label_ratio(*counts, np.log)) * np.minimum(1, np.abs(np.log(label_lift(*counts))) / np.log(LEAST_LIFT)) ** 2
+    weights = np.log((toxic + clean + 1) / held) * np.sqrt(PLAIN_WEIGHT + tells)
+
+    bare = labels[np.diff(ends) == 0]
+    prior = (bare.sum() + toxic / (toxic + clean)) / (len(bare) + 1)
+    model = ToxicityModel(coded.dictionary, weights, float(prior), starts, id_type)
+    order = sorted(np.flatnonzero(np.diff(ends)).tolist(), key=lambda i: (str(ids[i]), labels[i], keys[i]))
+    if order:
+        model.add_examples([ids[i] for i in order], labels[order], [(terms[ends[i] : ends[i + 1]], times[ends[i] : ends[i + 1]]) for i in order])
     return model
 
 
@@ -204,9 +275,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kept = columns_without(docs, "score", "evidence")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.counter()
         for batch in batches:
-            scored = [model.score(stem_counts(automaton, t.as_py())) for t in batch["text"]]
+            scored = list(model.score(batch["text"]))
             columns = [*batch.columns, pa.array([s for s, _ in scored], pa.float64())]
             columns.append(pa.array([e for _, e in scored], to_arrow_type(ArrayType(model.id_type))))
             yield pa.RecordBatch.from_arrays(columns, [*kept, "score", "evidence"])
@@ -219,9 +289,8 @@ def below_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
     """The rows of ``docs``, with all their columns, whose score is below ``limit``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.counter()
         for batch in batches:
-            clean = [model.score(stem_counts(automaton, t.as_py()))[0] < limit for t in batch["text"]]
+            clean = [score < limit for score, _ in model.score(batch["text"])]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

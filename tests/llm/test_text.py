@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -187,7 +188,7 @@ def test_nearest_codes_are_exact(spark):
     assert few.count() == 2
 
 
-def test_toxicity_finds_marked_words_and_nearest_examples_exactly(spark):
+def test_toxicity_finds_marked_words_and_nearest_examples_exactly(spark, monkeypatch):
     # "vilefoo" and "grimbar" stand for insults.
     texts = [prose(i, 40) + (f" {['vilefoo', 'grimbar'][i % 2]}x{i % 3} " if i % 4 == 0 else " ") + prose(i + 500, 20) for i in range(400)]
     sample = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts[:300])], "doc_id bigint, text string, label int")
@@ -197,16 +198,40 @@ def test_toxicity_finds_marked_words_and_nearest_examples_exactly(spark):
     assert all((s >= 0.5) == (i % 4 == 0 and i < 900) for i, s in scores.items())
 
     rnd = random.Random(0)
-    model = toxicity.ToxicityModel([f"s{i}" for i in range(30)], np.array([1 + i / 7 for i in range(30)]), 0.1)
-    model.add_examples([(i, i % 2, Counter(rnd.choices(range(30), k=rnd.randint(1, 6)))) for i in range(500)])
-    dense = np.zeros((500, 30))
-    for (term, block), (places, weights) in model.postings.items():
-        dense[places + block * toxicity.BLOCK, term] = weights
-    for _ in range(50):
-        counts = Counter(rnd.choices(range(30), k=4))
-        terms, weights = model.vector(counts)
-        at, cosines = model.nearest(counts)
-        assert np.allclose(cosines, np.sort(dense[:, terms] @ weights)[::-1][: len(at)])
+    model = toxicity.ToxicityModel(pa.array([f"s{i}" for i in range(60)]), np.array([1 + i / 7 for i in range(60)]), 0.1)
+
+    def row(k):
+        # The first terms are in many rows, the last ones in few.
+        return np.unique([int(60 * rnd.random() ** 3) for _ in range(k)], return_counts=True)
+
+    examples = [row(rnd.randint(1, 6)) for _ in range(500)]
+    model.add_examples(list(range(500)), np.arange(500) % 2, examples)
+    # Short, long and frequent terms' lists are added up in different ways.
+    monkeypatch.setattr(toxicity, "LONG_LIST", 20)
+    assert 0 < len(model.dense()[1]) < np.count_nonzero(np.diff(model.ends) > 20)
+
+    def whole(terms, counts):
+        out = np.zeros(60)
+        out[terms] = (1 + np.log(counts)) * model.weights[terms]
+        return out / np.linalg.norm(out)
+
+    matrix, texts = np.array([whole(*e) for e in examples]), [row(4) for _ in range(100)]
+    for text, (at, cosines) in zip(texts, model.nearest(texts, model.dense()), strict=True):
+        expected = matrix @ whole(*text)
+        assert np.allclose(cosines, expected[at]) and np.allclose(cosines, np.sort(expected)[::-1][: len(at)])
+        assert len(at) == min(toxicity.NEAREST, np.count_nonzero(expected))
+
+
+def test_toxicity_compares_texts_without_telling_words(spark):
+    # Invented words, each in two or three texts only: too few to mark a label.
+    texts = [prose(i, 30) + f" rare{'abcdefghijklmnopqrstuvwxyz'[i // 3]}" for i in range(60)]
+    rows = [(i, t, int(i < 6)) for i, t in enumerate(texts)] + [(60, "ab cd", 0)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, label int"))
+    assert sorted(model.ids) == list(range(61))
+    test = spark.createDataFrame([(100, texts[1] + " more"), (101, texts[40] + " more"), (102, "Ab, cd!"), (103, "1 2")], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(test, model).collect()}
+    assert [found[i].evidence[:1] for i in (100, 101, 102, 103)] == [[1], [40], [60], []]
+    assert found[100].score > 0.5 > found[101].score
 
 
 def test_quality_model_learns_shape_and_interaction(spark):

@@ -64,6 +64,16 @@ def test_checksums_and_context_decide_on_other_kinds(spark):
     assert ("ssn", 4, 15) in got[5] and not got[6]
 
 
+def test_account_numbers_end_before_words_that_follow(spark):
+    # Made-up account numbers with right check digits.
+    texts = ["BE68 5390 0754 7034 BIC GKCCBEBB", "AT61 1904 3002 3457 3201 1234 EUR", "AB12 3456 7890 BE68 5390 0754 7034", "BE68539007547034 DE89 3704 0044 0532 0130 00 A"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == ["<IBAN> BIC GKCCBEBB", "<IBAN> 1234 EUR", "AB12 3456 7890 <IBAN>", "<IBAN> <IBAN> A"]
+    spans = [[(s.start, s.end) for s in r.pii if s.kind == "iban"] for r in pii.find_personal_data(docs).orderBy("doc_id").collect()]
+    assert spans == [[(0, 19)], [(0, 24)], [(15, 34)], [(0, 16), (17, 44)]]
+
+
 def test_masking_replaces_confirmed_spans(spark):
     docs = odd_frame(spark).limit(1).select(F.lit("a q@r.st, 4111 1111 1111 1111; 4111 1111 1111 1112.").alias("text"), "_matches")
     row = pii.mask_personal_data(docs).first()

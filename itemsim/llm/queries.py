@@ -15,11 +15,13 @@ from itemsim.llm import (
     code_search,
     mixing,
     packing,
+    phrases,
     pii,
     quality_model,
     quality_rules,
     repeated_text,
     simhash,
+    token_counts,
     token_files,
     toxicity,
 )
@@ -31,6 +33,9 @@ from itemsim.sources.tables import new_run_dir, read_table
 TOXICITY_TEST = (5, 0)
 QUALITY_TEST = (4, 2)
 
+# Tokens that a model reads at once; longer documents are marked.
+TOKEN_LIMIT = 4096
+
 # Ends a document in token files.
 END_OF_DOCUMENT = 2
 
@@ -144,3 +149,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once in the table."""
     return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for a model to read at once."""
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -182,15 +182,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Where rows repeat that ``doc_id``, one of them stays; rows without a
-    ``doc_id`` stay only if their whole group has none, and then one does.
+    Where several rows of a group have that ``doc_id``, one of them stays.
+    Rows without a ``doc_id`` stay only if their whole group has none, and
+    then one does.  Unrelated texts under one ``doc_id`` are groups of their own.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     p = spare_prefix(docs)
-    chosen = chosen.groupBy(F.col("doc_id").alias(f"{p}id"), F.col("fp").alias(f"{p}fp")).agg(F.count(F.lit(1)).alias(f"{p}n"))
-    single = chosen.where(F.col(f"{p}n") == 1)
-    staying = docs.join(single, docs["doc_id"].eqNullSafe(single[f"{p}id"]), "left_semi")
-    repeated = chosen.where(F.col(f"{p}n") > 1)
-    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated[f"{p}id"]), "left_semi").dropDuplicates(["doc_id"])
-    return staying.union(again)
+
+    @F.arrow_udf("bigint")
+    def marks(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
+
+    # The rows are written with their fingerprints, so that a row is known by its number from here on.
+    marked = stored(docs.withColumns({f"{p}fp": marks("text"), f"{p}row": F.monotonically_increasing_id()}), "marked")
+    points = marked.groupBy(f"{p}fp").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", f"{p}row")).alias("first"))
+    points = points.select(F.col(f"{p}fp").alias("fp"), "first").checkpoint()
+    roots = connected_components(near_links(points.select("fp"), radius))
+    least = points.join(roots, points["fp"] == roots["node"], "left").groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first"))
+    chosen = least.select(F.col(f"first.{p}row").alias(f"{p}row"))
+    return marked.join(chosen, f"{p}row", "left_semi").select(*docs.columns)

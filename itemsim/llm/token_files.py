@@ -1,11 +1,11 @@
 """Token-id files: documents' token ids in a compact binary format, written and read by Spark.
 
-A folder holds files of one segment each.  A segment, all numbers
-little-endian, is
+A folder holds files of one segment each.  A segment, all numbers but the
+header's little-endian, is
 
-* a header of 48 bytes: ``TIDS0001``, then as 64-bit integers the number of
-  the writing task, the segment's number in the task, and the counts of
-  documents, ids and blocks;
+* a header of 48 bytes: ``TIDS0002``, then as big-endian 64-bit integers,
+  which SQL can read, the number of the writing task, the segment's number in
+  the task, and the counts of documents, ids and blocks;
 * per document its ``doc_id`` (int64), whether it has one (uint8) and its
   number of ids (uint32);
 * per block its start in bytes from the first block (uint64);
@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 
 from itemsim.llm.encoder import word_encoder
 
-MAGIC = b"TIDS0001"
-HEADER = struct.Struct("<8s5q")
+MAGIC = b"TIDS0002"
+HEADER = struct.Struct(">8s5q")
 BLOCK = struct.Struct("<IBH")
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.95
@@ -156,7 +156,7 @@ def write_token_files(
 
 def _header_number(content: Column, field: int) -> Column:
     """A 64-bit integer of the header, read without decoding the file."""
-    return F.conv(F.hex(F.reverse(F.substring(content, 9 + 8 * field, 8).cast("string"))), 16, 10).cast("bigint")
+    return F.conv(F.hex(F.substring(content, 9 + 8 * field, 8)), 16, 10).cast("bigint")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:

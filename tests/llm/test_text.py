@@ -111,6 +111,15 @@ def test_one_document_of_each_group_stays(spark):
     assert not simhash.keep_one_per_group(empty(spark)).count()
 
 
+def test_unrelated_texts_under_one_id_stay(spark):
+    a, b = prose(301, 80), prose(302, 80)
+    for ids in ([5, 5, 5, 5], [None] * 4, [5, 5, 5, None]):
+        docs = spark.createDataFrame(list(zip(ids, [a, a, b, b], strict=True)), "doc_id bigint, text string")
+        assert sorted(r.text for r in simhash.keep_one_per_group(docs).collect()) == sorted([a, b])
+    rows = [(5, a), (5, a), (5, b)]
+    assert simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 2
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encode_as_the_whole_text(name):
     encoder = WordEncoder(_tokenizer(name))
@@ -132,6 +141,28 @@ def test_token_files_round_trip(spark, scratch):
         at += len(ids)
 
 
+def test_segments_of_many_tasks_are_put_in_order(spark, scratch):
+    docs = spark.createDataFrame([(i, prose(i, 5 + i % 300)) for i in range(600)], "doc_id bigint, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "211")
+    try:
+        token_files.write_token_files(docs, f"{scratch}/ids", _tokenizer("word_bpe_49k.json"), 2, segment_ids=200)
+        rows = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r.doc_id for r in rows] == list(range(600))
+    ends = np.cumsum([r.n_tokens for r in rows]).tolist()
+    assert [r.start for r in rows] == [0, *ends[:-1]]
+
+
+def test_header_numbers_are_read_by_sql(spark):
+    numbers = [0, 194, 255, 256, 0xC2A9, 0xF09F9880, 1 << 40]
+    rows = [(token_files.HEADER.pack(token_files.MAGIC, 1, 2, 3, n, 5),) for n in numbers]
+    content = spark.createDataFrame(rows, "content binary")
+    assert [r[0] for r in content.select(token_files._header_number(F.col("content"), 3)).collect()] == numbers
+
+
 @pytest.mark.parametrize("most", [1, 300, 49000, 2**32])
 def test_blocks_round_trip(most):
     ids = np.random.default_rng(most).integers(0, most, 5000, dtype=np.uint32)

@@ -21,6 +21,7 @@ only ``lang`` and ``text`` are used.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -59,58 +60,83 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, dtype=np.uint64)
+@cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2**bits`` powers of ``base``, from 1 on."""
+    out = np.full(1 << bits, base, dtype=np.uint64)
     out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    return np.cumprod(out, out=out)
 
 
 def run_values(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprints of the runs ``values[starts[i]:ends[i]]``, from prefix sums of one polynomial."""
-    sums = np.r_[np.uint64(0), np.cumsum(values * _powers(_BASE, len(values))[:-1], dtype=np.uint64)]
-    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(values))[starts])
+    bits = len(values).bit_length()
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_BASE, bits)[: len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, bits)[starts])
 
 
 class ChunkWords:
-    """The words of a chunk: ``words`` are the distinct ones, ``codes`` their places there, in the order of the text."""
+    """The words of a chunk in the order of the text, each with a value of its own for phrases to be made of."""
 
     def __init__(self, text: bytes, lang: str):
-        raw = np.frombuffer(text, np.uint8)
-        inside = np.r_[False, (raw != 32) & (raw != 10), False]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        self.piece = np.cumsum(raw == 10)[starts]
-        offsets = np.r_[0, np.cumsum(ends - starts)].astype(np.int64)
-        letters = np.ascontiguousarray(raw[inside[1:-1]])
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-        coded = words.dictionary_encode()
-        self.codes, self.words = np.asarray(coded.indices).astype(np.int64), coded.dictionary
-        # A value per distinct word, which differs by language.
-        first = np.zeros(len(self.words), dtype=np.int64)
-        first[self.codes[::-1]] = np.arange(len(self.codes))[::-1]
-        salt = run_values(np.frombuffer(f"{lang} ".encode(), np.uint8).astype(np.uint64), np.array([0]), np.array([len(lang.encode()) + 1]))
-        self.values = (run_values(letters.astype(np.uint64) + np.uint64(1), offsets[first], offsets[first + 1]) ^ salt)[self.codes]
+        self.raw = np.frombuffer(text, np.uint8)
+        self.inside = np.r_[False, (self.raw != 32) & (self.raw != 10), False]
+        edges = np.flatnonzero(self.inside[1:] != self.inside[:-1])
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.piece = np.cumsum(self.raw == 10)[self.starts]
+        name = np.frombuffer(f"{lang} ".encode(), np.uint8).astype(np.uint64)
+        salt = run_values(name, np.array([0]), np.array([len(name)]))
+        self.values = run_values(self.raw + np.uint64(1), self.starts, self.ends) ^ salt
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs of ``size`` words start that no cut divides, and their fingerprints."""
-        at = np.arange(max(0, len(self.codes) - size + 1))
+        at = np.arange(max(0, len(self.starts) - size + 1))
         at = at[self.piece[at] == self.piece[at + size - 1]]
         return at, run_values(self.values, at, at + size).view(np.int64)
 
+    @cached_property
+    def coded(self) -> pa.DictionaryArray:
+        """The words' own text."""
+        offsets = np.r_[0, np.cumsum(self.ends - self.starts)].astype(np.int64)
+        letters = np.ascontiguousarray(self.raw[self.inside[1:-1]])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
+
     def texts(self, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
         """The distinct texts of the runs of ``size`` words that start ``at``, and how often each occurs."""
-        same = self.codes[at]
-        for i in range(1, size):
-            same = np.unique(same * len(self.words) + self.codes[at + i], return_inverse=True)[1]
-        _, first, counts = np.unique(same, return_index=True, return_counts=True)
-        parts = [self.words.take(pa.array(self.codes[at[first] + i])) for i in range(size)]
-        joined = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-        return joined.cast(pa.large_string()).cast(pa.string()), counts
+        codes, words = np.asarray(self.coded.indices).astype(np.int64), self.coded.dictionary
+        if size == 1:
+            counts = np.bincount(codes[at], minlength=len(words))
+            parts, counts = [words.filter(pa.array(counts > 0))], counts[counts > 0]
+        else:
+            same = codes[at]
+            for i in range(1, size):
+                same = np.unique(same * len(words) + codes[at + i], return_inverse=True)[1]
+            _, first, counts = np.unique(same, return_index=True, return_counts=True)
+            parts = [words.take(pa.array(codes[at[first] + i])) for i in range(size)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string()), counts
+
+
+class Known:
+    """A set of fingerprints; most others are told apart by a table of their first bits."""
+
+    BITS = 20
+
+    def __init__(self, fps: np.ndarray):
+        self.fps = np.sort(fps)
+        self.table = np.zeros(1 << self.BITS, dtype=bool)
+        self.table[self._first_bits(self.fps)] = True
 
+    def _first_bits(self, fps: np.ndarray) -> np.ndarray:
+        return (fps.view(np.uint64) >> np.uint64(64 - self.BITS)).view(np.int64)
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which ``values`` are in ``known``, a sorted array."""
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), dtype=bool)
+    def has(self, fps: np.ndarray) -> np.ndarray:
+        found = self.table[self._first_bits(fps)]
+        some = fps[found]
+        if len(some):
+            found[found] = self.fps[np.minimum(np.searchsorted(self.fps, some), len(self.fps) - 1)] == some
+        return found
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -156,10 +182,10 @@ def _frequent(chunks: DataFrame, sizes: tuple[int, ...], least: int) -> DataFram
         for batch in batches:
             for i in range(batch.num_rows):
                 found = ChunkWords(batch["text"][i].as_py(), batch["lang"][i].as_py())
-                pairs = np.zeros(len(found.codes), dtype=bool)
+                pairs = np.zeros(len(found.starts), dtype=bool)
                 if guided:
                     at, fps = found.phrases(2)
-                    pairs[at[_among(fps, np.sort(np.asarray(batch["known"][i].values)))]] = True
+                    pairs[at[Known(np.asarray(batch["known"][i].values)).has(fps)]] = True
                 for size in sizes:
                     at, fps = found.phrases(size)
                     if guided:
@@ -185,12 +211,12 @@ def _counted_texts(chunks: DataFrame, most_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lang, known = batch["lang"][i].as_py(), np.sort(np.asarray(batch["known"][i].values))
+                lang, known = batch["lang"][i].as_py(), Known(np.asarray(batch["known"][i].values))
                 found = ChunkWords(batch["text"][i].as_py(), lang)
-                yield rows(lang, pa.array([None], pa.string()), 0, np.array([len(found.codes)]))
+                yield rows(lang, pa.array([None], pa.string()), 0, np.array([len(found.starts)]))
                 for size in range(1, most_words + 1):
                     at, fps = found.phrases(size)
-                    at = at[_among(fps, known)]
+                    at = at[known.has(fps)]
                     if len(at):
                         phrases, counts = found.texts(at, size)
                         yield rows(lang, phrases, size, counts)

@@ -5,9 +5,11 @@ distance of one is found by pivotal grams.  A word's bigrams are ordered from
 rare to frequent, and its first three are its prefix.  Two of these that share
 no letter are its pivots; dynamic programming picks the rarest such two.  One
 edit can spoil only one of them, so of two words one edit apart, one has a
-pivot among the other's prefix, moved by one place at most.  Pivots are
-therefore looked up among prefixes by gram, place and word length, and the
-pairs found are verified by their edit distance.
+pivot among the other's prefix.  The edit then lies before or after that
+pivot: the words are the same from the pivot on, or up to it, and of what is
+left at least half, at one end, is.  Pivots are looked up among
+prefixes together with all these letters, which fix their place as well, and
+the pairs found are verified by their edit distance.
 
 Texts are read whole; a NULL text has no words, and repeated rows count again.
 An empty table gives no rows.  Of the columns of a table only ``text`` is used.
@@ -16,6 +18,7 @@ An empty table gives no rows.  Of the columns of a table only ``text`` is used.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,6 +41,9 @@ GRAM = 2
 PREFIX = GRAM + 1
 PIVOTS = 2
 
+# Most letters at one end of a word's edited side that are looked up.
+END = 4
+
 # Different words that a task counts before it passes their counts on.
 HELD_WORDS = 500_000
 
@@ -85,6 +91,20 @@ def rarest_apart(grams: list[tuple[int, int]], count: int = PIVOTS) -> list[int]
     return best[-1][count][1]
 
 
+def lookup_keys(word: str, place: int) -> list[int]:
+    """Keys of the gram at ``place``: words one edit apart, the gram being left alone, have one in common.
+
+    A key is the CRC-32 of the letters that have to be the same; where two
+    differ but have equal values, the pair is sorted out like any other.
+    """
+    keys = []
+    for same, rest in ((word[: place + GRAM] + "<", word[place + GRAM :]), (">" + word[place:], word[:place])):
+        # Half of the rest, also where that of the other word is one letter shorter.
+        for half in {min(END, len(rest) // 2), min(END, max(0, len(rest) - 1) // 2)}:
+            keys += [f"{same}{rest[:half]}-", f"{same}-{rest[len(rest) - half :]}"] if half else [same]
+    return [zlib.crc32(k.encode()) for k in keys]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, n, other, other_n)`` for all pairs of ``words (word, n)`` one edit apart, in both directions.
 
@@ -98,29 +118,25 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows, keys, pivot = [], [], []
+            for at, word in enumerate(batch["word"].to_pylist()):
                 order = sorted((frequency[g], g, i) for i in range(len(word) - GRAM + 1) if (g := word[i : i + GRAM]))
                 pivots = rarest_apart(sorted((i, f) for f, _, i in order[:PREFIX]))
-                # The last gram's other places belong to the prefix as well.
-                rows += [(word, n, gram, i, i in pivots) for f, gram, i in order if (f, gram) <= order[PREFIX - 1][:2]]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    names = ["word", "n", "gram", "place", "pivot"]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.bool_()]
-    prefixes = stored(words.select("word", "n").mapInArrow(run, "word string, n bigint, gram string, place int, pivot boolean"), "grams")
-    near = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    pivots = (
-        prefixes.where("pivot")
-        .select(F.col("word").alias("other"), F.col("n").alias("other_n"), "gram", "place", F.explode(near).alias("moved"))
-        .select("other", "other_n", "gram", (F.col("place") + F.col("moved")).alias("place"), F.explode(near).alias("longer"))
-        .withColumn("letters", F.length("other") + F.col("longer"))
-    )
+                for f, gram, i in order:
+                    # The last gram's other places belong to the prefix as well.
+                    if (f, gram) <= order[PREFIX - 1][:2]:
+                        found = lookup_keys(word, i)
+                        keys += found
+                        rows += [at] * len(found)
+                        pivot += [i in pivots] * len(found)
+            some = batch.take(pa.array(rows, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(keys, pa.int64()), pa.array(pivot, pa.bool_())], ["word", "n", "key", "pivot"])
+
+    prefixes = stored(words.select("word", "n").mapInArrow(run, "word string, n bigint, key bigint, pivot boolean"), "grams")
+    pivots = prefixes.where("pivot").select(F.col("word").alias("other"), F.col("n").alias("other_n"), "key")
     found = (
-        prefixes.withColumn("letters", F.length("word"))
-        .join(pivots, ["gram", "place", "letters"])
-        .where(F.levenshtein("word", "other", 1) == 1)
+        prefixes.join(pivots, "key")
+        .where((F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1))
         .select("word", "n", "other", "other_n")
     )
     # One side may have been found from the other alone, or both from each other.

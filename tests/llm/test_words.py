@@ -93,6 +93,19 @@ def test_spelling_groups(spark):
     assert not spelling.group_spellings(empty(spark)).count()
 
 
+def test_words_one_edit_apart_share_a_key_of_every_gram_left_alone():
+    rnd = random.Random(3)
+    for _ in range(2000):
+        word = "".join(rnd.choices("abc", k=rnd.randint(4, 12)))
+        at, place = rnd.randrange(len(word)), rnd.randrange(len(word) - 1)
+        kind = rnd.randrange(3)
+        if place + (kind == 2) <= at <= place + 1:
+            continue
+        other = word[:at] + ["", "x", "x" + word[at]][kind] + word[at + 1 :]
+        moved = place + (at <= place) * (len(other) - len(word))
+        assert set(spelling.lookup_keys(word, place)) & set(spelling.lookup_keys(other, moved)), (word, other, place)
+
+
 def test_rarest_grams_that_share_no_letter():
     rnd = random.Random(2)
     for _ in range(300):

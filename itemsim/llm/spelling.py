@@ -118,28 +118,35 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys, pivot = [], [], []
+            # Per key: the word's place in the batch, the key, whether its gram is a pivot.
+            rows: list[tuple[int, int, bool]] = []
+            last, letters = [], []
             for at, word in enumerate(batch["word"].to_pylist()):
                 order = sorted((frequency[g], g, i) for i in range(len(word) - GRAM + 1) if (g := word[i : i + GRAM]))
                 pivots = rarest_apart(sorted((i, f) for f, _, i in order[:PREFIX]))
-                for f, gram, i in order:
-                    # The last gram's other places belong to the prefix as well.
-                    if (f, gram) <= order[PREFIX - 1][:2]:
-                        found = lookup_keys(word, i)
-                        keys += found
-                        rows += [at] * len(found)
-                        pivot += [i in pivots] * len(found)
-            some = batch.take(pa.array(rows, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(keys, pa.int64()), pa.array(pivot, pa.bool_())], ["word", "n", "key", "pivot"])
-
-    prefixes = stored(words.select("word", "n").mapInArrow(run, "word string, n bigint, key bigint, pivot boolean"), "grams")
-    pivots = prefixes.where("pivot").select(F.col("word").alias("other"), F.col("n").alias("other_n"), "key")
+                end = order[PREFIX - 1][:2]
+                # The last gram's other places belong to the prefix as well.
+                rows += [(at, key, i in pivots) for f, gram, i in order if (f, gram) <= end for key in lookup_keys(word, i)]
+                last.append(place[end])
+                letters.append(sum(1 << b for b in {ord(c) % 63 for c in word}))
+            at, keys, pivot = zip(*rows, strict=True) if rows else ((), (), ())
+            some = pa.RecordBatch.from_arrays([*batch.columns, pa.array(last, pa.int32()), pa.array(letters, pa.int64())], names[:4]).take(pa.array(at, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(keys, pa.int64()), pa.array(pivot, pa.bool_())], names)
+
+    place = {end: i for i, end in enumerate(sorted((f, g) for g, f in frequency.items()))}
+    names = ["word", "n", "last", "letters", "key", "pivot"]
+    kinds = "word string, n bigint, last int, letters bigint, key bigint, pivot boolean"
+    prefixes = stored(words.select("word", "n").mapInArrow(run, kinds), "grams")
+    pivots = prefixes.where("pivot").select("key", *[F.col(c).alias(f"other_{c}") for c in names[:4]])
+    # The pivots of the word whose prefix ends first are sure to be in the other's prefix, if left alone.
+    # One edit changes the set of letters by two at most, which sorts most other pairs out quickly.
+    likely = (F.col("other_last") <= F.col("last")) & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2)
     found = (
         prefixes.join(pivots, "key")
-        .where((F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1))
-        .select("word", "n", "other", "other_n")
+        .where(likely & (F.abs(F.length("word") - F.length("other_word")) <= 1))
+        .where(F.levenshtein("word", "other_word", 1) == 1)
+        .select("word", "n", F.col("other_word").alias("other"), "other_n")
     )
-    # One side may have been found from the other alone, or both from each other.
     return found.union(found.select("other", "other_n", "word", "n")).distinct()
 
 

@@ -73,8 +73,8 @@ def _groups(texts):
 
 
 def test_spelling_groups(spark):
-    rnd, letters = random.Random(8), "abcéÀx"
-    base = ["".join(rnd.choices(letters, k=rnd.randint(7, 10))) for _ in range(30)] + ["abababababab", "aaaaaaaa", "Grüßende"]
+    rnd, letters = random.Random(8), "abcéÀxáâ\xe2"
+    base = ["".join(rnd.choices(letters, k=rnd.randint(7, 10))) for _ in range(30)] + ["abababababab", "aaaaaaaa", "Grüßende", "garnière", "maàáâãabc"]
     pool = []
     for word in base:
         pool += [word] * rnd.choice([3, 40, 400])

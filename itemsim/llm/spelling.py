@@ -145,9 +145,12 @@ def near_words(words: DataFrame) -> DataFrame:
         prefixes.join(pivots, "key")
         .where(likely & (F.abs(F.length("word") - F.length("other_word")) <= 1))
         .where(F.levenshtein("word", "other_word", 1) == 1)
-        .select("word", "n", F.col("other_word").alias("other"), "other_n")
+        .select(F.struct("word", "n").alias("a"), F.struct(F.col("other_word").alias("word"), F.col("other_n").alias("n")).alias("b"))
     )
-    return found.union(found.select("other", "other_n", "word", "n")).distinct()
+    # A pair may be found by several keys, and from either side.
+    pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
+    return pairs.select(both).select("pair.a.*", F.col("pair.b.word").alias("other"), F.col("pair.b.n").alias("other_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.operators.latest import first_and_last_by_key, latest_by_key
+from itemsim.operators.repair import repaired_ratings, store_differences, unknown_items
 from itemsim.sources.sinks import created_flag, save_table_if_absent
-from itemsim.sources.tables import new_run_dir, read_log
+from itemsim.sources.tables import new_run_dir, read_log, read_table
 from itemsim.sources.text_logs import (
     MOVIE_QUARANTINE_SQL,
     RATING_QUARANTINE_SQL,
@@ -164,6 +165,24 @@ def load_movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog
 
 
+def repaired_ratings_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Save the ratings with repaired item ids to ``<out_dir>/ratings``, and the items that the catalog lacks to ``<out_dir>/unknown_items``."""
+    parsed = parse_rating_text(read_log(spark, tables_dir, "rating_lines"))
+    ratings = materialize(repaired_ratings(parsed, current_catalog(spark, tables_dir)), f"{out_dir}/ratings")
+    unknown_items(ratings).write.mode("errorifexists").parquet(f"{out_dir}/unknown_items")
+    return ratings
+
+
+def repair_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings, with movie ids that lost their leading zeros written as the catalog does."""
+    return repaired_ratings_into(spark, tables_dir, new_run_dir(spark, "repair-ids"))
+
+
+def reconcile_rating_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key on which the keyed rating store and the rating log disagree."""
+    return store_differences(current_ratings(spark, tables_dir), read_table(spark, tables_dir, "rating_store"))
+
+
 def save_table_if_absent_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the current ratings under a new table name; report whether it was created."""
     run = new_run_dir(spark, "save-ratings")
@@ -204,3 +223,23 @@ PARSE_RATING_LINES_SQL = VALID_RATING_LINES_SQL
 PARSE_MOVIE_LINES_SQL = VALID_MOVIE_LINES_SQL
 RATING_INGEST_QUARANTINE_SQL = RATING_QUARANTINE_SQL
 MOVIE_INGEST_QUARANTINE_SQL = MOVIE_QUARANTINE_SQL
+
+REPAIR_MOVIE_IDS_SQL = f"""
+WITH c AS MATERIALIZED (SELECT item_id FROM ({CURRENT_CATALOG_SQL})),
+     l AS (SELECT line_no, user_id, rating, CASE WHEN item_id NOT IN (SELECT item_id FROM c)
+                  AND regexp_full_match(item_id, '[0-9]{{1,6}}') AND lpad(item_id, 7, '0') IN (SELECT item_id FROM c)
+                  THEN lpad(item_id, 7, '0') ELSE item_id END AS item_id
+           FROM ({VALID_RATING_LINES_SQL}))
+SELECT user_id, item_id, arg_max(rating, line_no) AS rating, item_id IN (SELECT item_id FROM c) AS in_catalog
+FROM l GROUP BY user_id, item_id
+"""
+
+RECONCILE_RATING_STORE_SQL = f"""
+WITH l AS (SELECT user_id || '::' || item_id AS row_key, rating AS log_rating FROM ({CURRENT_RATINGS_SQL})),
+     b AS (SELECT coalesce(l.row_key, s.row_key) AS row_key, log_rating, score,
+                  CASE WHEN s.row_key IS NULL THEN 'missing' WHEN l.row_key IS NULL THEN 'extra'
+                       WHEN NOT coalesce(regexp_full_match(score, '[+-]?[0-9]+'), false) OR try_cast(score AS INTEGER) IS NULL THEN 'unreadable'
+                       WHEN try_cast(score AS INTEGER) <> log_rating THEN 'different' END AS problem
+           FROM l FULL JOIN rating_store s ON s.row_key = l.row_key)
+SELECT row_key, problem, log_rating, score FROM b WHERE problem IS NOT NULL
+"""

@@ -87,8 +87,9 @@ def export_similarity_text(similarities: DataFrame, layout: str, path: str) -> D
     """Write similarity rows as text lines in ``layout``, sorted by ``(item_a, item_b)``.
 
     ``layout`` is one of :data:`itemsim.operators.layouts.LAYOUTS`.  Returns
-    the rendered ``(item_a, item_b, line)`` rows.
+    the rendered ``(item_a, item_b, line)`` rows, which are computed once.
     """
-    lines = render(similarities, layout)
+    shared_dir(similarities.sparkSession)
+    lines = render(similarities, layout).checkpoint()
     write_sorted_lines(lines, path, ["item_a", "item_b"])
     return lines

@@ -27,6 +27,9 @@ BAD_RATING = "bad_rating"
 # Text written where a catalog line has no genres field.
 NO_GENRES = "N/A"
 
+# A whole field holding a time stamp in seconds.
+STAMP_TEXT = r"^[0-9]{1,10}\z"
+
 ON_ERROR_CHOICES = ("fail", "drop")
 
 
@@ -110,6 +113,15 @@ def parse_rating_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return classified.where(F.col("reason").isNull()).select("line_no", "user_id", "item_id", "rating")
 
 
+def parse_rating_stamps(lines: DataFrame) -> DataFrame:
+    """``(user_id, item_id, stamp)`` per valid rating line whose fourth field is a Unix time of up to ten digits."""
+    split = _split_once(lines)
+    fields = F.col("_fields")
+    stamp = F.when(field(fields, 4).rlike(STAMP_TEXT), field(fields, 4).try_cast("bigint"))
+    typed = split.select(field(fields, 1).alias("user_id"), field(fields, 2).alias("item_id"), int32_or_null(field(fields, 3)).alias("rating"), stamp.alias("stamp"))
+    return typed.where("rating is not null and stamp is not null").drop("rating")
+
+
 def rating_quarantine(lines: DataFrame) -> DataFrame:
     """Invalid rating lines: ``(line_no, value, reason)``, each line once."""
     return (

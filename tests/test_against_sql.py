@@ -45,6 +45,10 @@ CASES = [
     (similarity.raw_to_similarity_job, similarity.RAW_TO_SIMILARITY_JOB_SQL),
     (recommendations.top_similar_movies, recommendations.TOP_SIMILAR_MOVIES_SQL),
     (recommendations.suggest_unrated_movies, recommendations.SUGGEST_UNRATED_MOVIES_SQL),
+    (recommendations.best_movies_by_genre, recommendations.BEST_MOVIES_BY_GENRE_SQL),
+    (recommendations.trending_movies, recommendations.TRENDING_MOVIES_SQL),
+    (ingest.repair_movie_ids, ingest.REPAIR_MOVIE_IDS_SQL),
+    (ingest.reconcile_rating_store, ingest.RECONCILE_RATING_STORE_SQL),
 ]
 
 

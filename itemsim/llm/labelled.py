@@ -36,7 +36,8 @@ def without_copies(sample: DataFrame) -> DataFrame:
     """``sample`` with most near copies of a text under the same label left out.
 
     What only a copied text says would otherwise look as if many texts said it.
-    Copies have their least hash over runs of words in common, unrelated texts have not.
+    Copies have their least hash over runs of words in common, unrelated texts have not;
+    the one with the smallest id stays.
     """
 
     def least(hashes: Column) -> Column:
@@ -45,4 +46,5 @@ def without_copies(sample: DataFrame) -> DataFrame:
 
     words = F.regexp_extract_all(whole_text(F.col("text")), F.lit(WORD), F.lit(0))
     keyed = sample.withColumn("copy_key", bind(F.transform(words, lambda w: F.xxhash64(w)), least))
-    return keyed.dropDuplicates(["copy_key", "label"]).drop("copy_key")
+    first = F.min(F.struct(F.col("doc_id"), F.xxhash64("text"), F.col("text"))).alias("first")
+    return keyed.groupBy("copy_key", "label").agg(first).select("first.doc_id", "first.text", "label")

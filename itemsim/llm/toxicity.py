@@ -5,11 +5,8 @@ words.  A word's term is its stem, its first six letters.  Starts of four or
 five letters are terms as well where they are clearly more frequent under one
 label, so that inflected forms of a telling word meet.  Each term weighs more
 the better it tells the labels apart; otherwise the bulk of a text, which says
-little about toxicity, would drown what does.
-
-The labelled examples stand in an inverted index.  Terms that many examples
-hold are kept as rows of a dense matrix instead, which a batch of texts is
-multiplied with at once.
+little about toxicity, would drown what does.  The labelled examples stand in
+the index of :mod:`itemsim.llm.block_max`.
 
 A score is the share of toxic examples among the nearest, weighted by
 closeness, with the toxicity rate of examples without any word as a prior.  A
@@ -33,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, LongType
 
+from itemsim.llm.block_max import BlockMaxIndex, Vector
 from itemsim.llm.columns import columns_without
+from itemsim.llm.storage import stored
 
 # Letters of a word's stem, and of the shorter starts that count where they mark a label.
 STEM_LETTERS = 6
@@ -55,20 +54,11 @@ NEAREST = 15
 CLOSENESS = 3
 PRIOR_WEIGHT = 0.5
 
-# Terms in more than this share of the examples stand in the dense matrix.
-DENSE_SHARE = 1 / 10
-
-# Lists of up to so many postings are added up together, longer ones each by itself.
-LONG_LIST = 800
-
-# Texts compared at once, and bytes of text split into words at once.
-TEXTS = 64
-SPLIT_BYTES = 8 << 20
+# Bytes of text split into words at once.
+SPLIT_BYTES = 4 << 20
 
 _WORD = regex.compile(r"\p{L}+")
 
-Vector = tuple[np.ndarray, np.ndarray]
-
 
 def label_ratio(a, b, toxic, clean, log):
     """Log-likelihood ratio of separate rates against one rate, for terms that ``a`` toxic and ``b`` clean texts hold."""
@@ -92,66 +82,26 @@ class ToxicityModel:
     id_type: DataType = field(default_factory=LongType)
     ids: list = field(default_factory=list)
     labels: np.ndarray = field(default_factory=lambda: np.empty(0))
-    ends: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))  # term t has the postings ends[t] to ends[t + 1]
-    places: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
-    values: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
+    index: BlockMaxIndex | None = None
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
         weights = (1 + np.log(counts)) * self.weights[terms]
         return terms, weights / (np.linalg.norm(weights) or 1.0)
 
-    def add_examples(self, ids: list, labels: np.ndarray, rows: list[Vector]) -> None:
-        """``rows``: terms and their counts in each example."""
+    def add_examples(self, ids: list, labels: np.ndarray, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> None:
+        """``terms`` and their ``counts`` of all examples in a row, ``sizes`` being how many each example has."""
         self.ids, self.labels = ids, np.asarray(labels, dtype=float)
-        terms = np.concatenate([t for t, _ in rows])
-        order = np.argsort(terms, kind="stable")
-        self.ends = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(self.weights)))]
-        self.places = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t, _ in rows])[order]
-        self.values = np.concatenate([self.vector(*r)[1].astype(np.float32) for r in rows])[order]
-
-    def dense(self) -> Vector:
-        """Each term's row in the matrix of frequent terms, or -1, and the matrix."""
-        frequent = np.flatnonzero(np.diff(self.ends) > max(LONG_LIST, DENSE_SHARE * len(self.ids)))
-        row, matrix = np.full(len(self.weights), -1), np.zeros((len(frequent), len(self.ids)))
-        row[frequent] = np.arange(len(frequent))
-        for at, term in enumerate(frequent.tolist()):
-            some = slice(self.ends[term], self.ends[term + 1])
-            matrix[at, self.places[some]] = self.values[some]
-        return row, matrix
-
-    def nearest(self, rows: list[Vector], dense: Vector, k: int = NEAREST) -> Iterator[Vector]:
-        """For each of ``rows`` (terms and counts), places and cosines of the ``k`` nearest examples, ties by place."""
-        row, matrix = dense
-        places = self.places.astype(np.int64)  # numpy would convert each list again
-        for first in range(0, len(rows), TEXTS):
-            vectors = [self.vector(*r) for r in rows[first : first + TEXTS]]
-            frequent = np.zeros((len(vectors), len(matrix)))
-            for i, (terms, weights) in enumerate(vectors):
-                at = row[terms]
-                frequent[i, at[at >= 0]] = weights[at >= 0]
-            for cosines, (terms, weights) in zip(frequent @ matrix, vectors, strict=True):
-                sizes = self.ends[terms + 1] - self.ends[terms]
-                long = (row[terms] < 0) & (sizes > LONG_LIST)
-                for start, end, weight in zip(self.ends[terms[long]].tolist(), self.ends[terms[long] + 1].tolist(), weights[long].tolist(), strict=True):
-                    cosines[places[start:end]] += weight * self.values[start:end]
-                short = sizes <= LONG_LIST
-                sizes = sizes[short]
-                # The short lists' postings, one list after the other.
-                some = np.arange(sizes.sum()) + np.repeat(self.ends[terms[short]] - np.cumsum(sizes) + sizes, sizes)
-                cosines += np.bincount(places[some], self.values[some] * np.repeat(weights[short], sizes), minlength=len(cosines))
-                least = np.partition(cosines, -k)[-k] - 1e-12 if len(cosines) > k else 0.0
-                near = np.flatnonzero((cosines >= least) & (cosines > 0))
-                near = near[np.lexsort((near, -np.round(cosines[near], 12)))[:k]]
-                yield near, cosines[near]
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        norms = np.sqrt(np.add.reduceat(weights**2, np.cumsum(sizes) - sizes))
+        self.index = BlockMaxIndex(terms, weights / np.repeat(np.where(norms > 0, norms, 1.0), sizes), sizes, len(self.weights))
 
     def score(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
         """Score of each text and the ids of the examples it rests on."""
-        if not self.ids:
+        if self.index is None:
             yield from ((self.prior, []) for _ in range(len(texts)))
             return
-        dense = self.dense()
         for rows in term_counts(texts, self.stems, self.starts):
-            for at, cosines in self.nearest(rows, dense):
+            for at, cosines in self.index.nearest([self.vector(*r) for r in rows], NEAREST):
                 weights = cosines**CLOSENESS
                 score = (weights @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (weights.sum() + PRIOR_WEIGHT)
                 yield round(float(min(1.0, max(0.0, score))), 12), [self.ids[i] for i in at.tolist()]
@@ -242,28 +192,34 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
 
     names = ["doc_id", "label", "text_key", "terms", "times"]
     kinds = f"doc_id {id_type.simpleString()}, label int, text_key bigint, terms array<string>, times array<int>"
-    # As many rows as the sample at most.
-    found = sample.select("doc_id", "text", "label", F.xxhash64("text").alias("text_key")).mapInArrow(run, kinds).toArrow().combine_chunks()
+    split = stored(sample.select("doc_id", "text", "label", F.xxhash64("text").alias("text_key")).mapInArrow(run, kinds), "terms")
+    # Both tables hold no more than the bounded sample does.
+    one = F.explode("terms").alias("term")
+    held = split.select(one, "label").groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") > 0).alias("toxic")).orderBy("term").toArrow()
+    stems, in_toxic = held["term"].combine_chunks(), np.asarray(held["toxic"]).astype(float)
+    held = np.asarray(held["n"]).astype(float)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch["terms"]
+            coded = pa.ListArray.from_arrays(terms.offsets, pc.index_in(terms.values, value_set=stems))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], batch["text_key"], coded, batch["times"]], names)
+
+    found = split.mapInArrow(code, kinds.replace("array<string>", "array<int>")).orderBy(F.col("doc_id").cast("string"), "label", "text_key").toArrow()
     ids, labels = found["doc_id"].to_pylist(), (np.asarray(found["label"]) > 0).astype(int)
-    ends = np.r_[0, np.cumsum(np.asarray(pc.list_value_length(found["terms"])))]
-    keys, times = found["text_key"].to_pylist(), np.asarray(pc.list_flatten(found["times"]))
-    coded = pc.list_flatten(found["terms"]).combine_chunks().dictionary_encode()
-    terms = np.asarray(coded.indices)
-    del found  # the terms as text take most of the memory here
-
-    held = np.bincount(terms, minlength=len(coded.dictionary)).astype(float)
-    in_toxic = np.bincount(terms, np.repeat(labels, np.diff(ends)), minlength=len(held))
+    sizes = np.asarray(pc.list_value_length(found["terms"])).astype(np.int64)
+    terms, times = (np.asarray(pc.list_flatten(found[c])) for c in ("terms", "times"))
+
     counts = in_toxic, held - in_toxic, toxic, clean
     # A lift below the least one counts for less, however sure it is.
     tells = np.maximum(0, label_ratio(*counts, np.log)) * np.minimum(1, np.abs(np.log(label_lift(*counts))) / np.log(LEAST_LIFT)) ** 2
     weights = np.log((toxic + clean + 1) / held) * np.sqrt(PLAIN_WEIGHT + tells)
 
-    bare = labels[np.diff(ends) == 0]
-    prior = (bare.sum() + toxic / (toxic + clean)) / (len(bare) + 1)
-    model = ToxicityModel(coded.dictionary, weights, float(prior), starts, id_type)
-    order = sorted(np.flatnonzero(np.diff(ends)).tolist(), key=lambda i: (str(ids[i]), labels[i], keys[i]))
-    if order:
-        model.add_examples([ids[i] for i in order], labels[order], [(terms[ends[i] : ends[i + 1]], times[ends[i] : ends[i + 1]]) for i in order])
+    some = sizes > 0
+    prior = (labels[~some].sum() + toxic / (toxic + clean)) / (np.count_nonzero(~some) + 1)
+    model = ToxicityModel(stems, weights, float(prior), starts, id_type)
+    if some.any():
+        model.add_examples([i for i, s in zip(ids, some.tolist(), strict=True) if s], labels[some], terms, times, sizes[some])
     return model
 
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from itemsim.llm import code_search, packing, quality_model, repeated_text, simhash, token_files, toxicity
+from itemsim.llm import block_max, code_search, packing, quality_model, repeated_text, simhash, token_files, toxicity
 from itemsim.llm.encoder import WordEncoder
 from tests.llm.rows import empty, odd_docs, odd_frame, prose
 
@@ -228,29 +228,29 @@ def test_toxicity_finds_marked_words_and_nearest_examples_exactly(spark, monkeyp
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(test, model).collect()}
     assert all((s >= 0.5) == (i % 4 == 0 and i < 900) for i, s in scores.items())
 
-    rnd = random.Random(0)
-    model = toxicity.ToxicityModel(pa.array([f"s{i}" for i in range(60)]), np.array([1 + i / 7 for i in range(60)]), 0.1)
-
-    def row(k):
-        # The first terms are in many rows, the last ones in few.
-        return np.unique([int(60 * rnd.random() ** 3) for _ in range(k)], return_counts=True)
-
-    examples = [row(rnd.randint(1, 6)) for _ in range(500)]
-    model.add_examples(list(range(500)), np.arange(500) % 2, examples)
-    # Short, long and frequent terms' lists are added up in different ways.
-    monkeypatch.setattr(toxicity, "LONG_LIST", 20)
-    assert 0 < len(model.dense()[1]) < np.count_nonzero(np.diff(model.ends) > 20)
-
-    def whole(terms, counts):
-        out = np.zeros(60)
-        out[terms] = (1 + np.log(counts)) * model.weights[terms]
-        return out / np.linalg.norm(out)
-
-    matrix, texts = np.array([whole(*e) for e in examples]), [row(4) for _ in range(100)]
-    for text, (at, cosines) in zip(texts, model.nearest(texts, model.dense()), strict=True):
-        expected = matrix @ whole(*text)
-        assert np.allclose(cosines, expected[at]) and np.allclose(cosines, np.sort(expected)[::-1][: len(at)])
-        assert len(at) == min(toxicity.NEAREST, np.count_nonzero(expected))
+
+@pytest.mark.parametrize("block, long_list", [(1, 0), (4, 20), (16, 100), (7, 10**6)])
+def test_nearest_examples_equal_brute_force(block, long_list):
+    rnd = np.random.default_rng(0)
+
+    def vector(k):
+        # The first terms are in many examples, the last ones in few.
+        terms = np.unique((60 * rnd.random(k) ** 3).astype(int))
+        weights = rnd.integers(1, 4, len(terms)) * (1 + terms / 7)
+        return terms, weights / np.linalg.norm(weights)
+
+    examples, texts = ([vector(rnd.integers(1, most)) for _ in range(500)] for most in (7, 12))
+    examples[100:140] = examples[:40]
+    matrix = np.zeros((500, 60), dtype=np.float32)
+    for i, (terms, weights) in enumerate(examples):
+        matrix[i, terms] = weights
+    sizes = np.array([len(t) for t, _ in examples])
+    index = block_max.BlockMaxIndex(*(np.concatenate(c) for c in zip(*examples, strict=True)), sizes, 60, block, long_list)
+    for (terms, weights), (at, cosines) in zip(texts, index.nearest(texts, 15), strict=True):
+        expected = matrix[:, terms].astype(float) @ weights
+        order = np.lexsort((np.arange(500), -np.round(expected, 12)))[:15]
+        assert at.tolist() == order[expected[order] > 0].tolist()
+        assert np.allclose(cosines, expected[at])
 
 
 def test_toxicity_compares_texts_without_telling_words(spark):

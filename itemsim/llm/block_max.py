@@ -17,7 +17,7 @@ import numpy as np
 BLOCK = 8
 
 # Terms with more examples than this are read by block.
-LONG_LIST = 1200
+LONG_LIST = 900
 
 # Texts whose bounds are computed at once.
 TEXTS = 64

@@ -11,7 +11,9 @@ take along that distance, so that the join drops whatever is farther.
 Equal codes are one entry of the index, with their smallest ids; more than
 ``k + 1`` of them can never be in one answer.  Equal queries are searched
 once.  Each round is a join on (segment, value) whose results are cut to the
-best ``k + 1`` before they are shuffled, and is checkpointed.
+best ``k + 1`` before they are shuffled, and is checkpointed; what is finished
+goes to the shared folder.  All joins are shuffled ones, so that nothing that
+grows with the data passes through the driver.
 
 Rows without a vector are not found and find nothing.  Ties in distance go by
 id.  A row is never its own neighbour, but a repeated id may find its other row.
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.sources.tables import shared_dir
+from itemsim.sources.tables import new_run_dir, shared_dir
 
 BITS = 64
 
@@ -75,7 +77,7 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
         "code", "ids", F.posexplode(F.array(*[value(F.col("code"), s) for s in range(m)])).alias("segment", "value")
     )
     open_ = queries.where("code is not null").select(F.col("code").alias("query"), F.lit(BITS).alias("worst")).distinct().checkpoint()
-    best, done = None, []
+    best, done = None, new_run_dir(points.sparkSession, "nearest-codes")
     for radius in range(width + 1):
         other = F.col("query").bitwiseXOR(F.col("code"))
         apart = [F.bit_count(value(other, s)) for s in range(m)]
@@ -83,27 +85,25 @@ def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
         first = F.array_position(F.transform(F.array(*apart), lambda d: d <= radius), F.lit(True)) - 1
         found = (
             _probes(open_, m, width, radius)
-            .join(indexed, ["segment", "value"])
+            .join(indexed.hint("merge"), ["segment", "value"])
             .where((F.least(*apart) == radius) & (first == F.col("segment")) & (F.bit_count(other) <= F.col("worst")))
             .select("query", F.bit_count(other).cast("int").alias("distance"), F.explode("ids").alias("id"))
         )
-        found = found if best is None else found.union(best.join(open_, "query", "left_semi").select("query", "distance", "id"))
+        found = found if best is None else found.union(best.join(open_.hint("merge"), "query", "left_semi").select("query", "distance", "id"))
         order = Window.partitionBy("query").orderBy("distance", "id")
         best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted).checkpoint()
         full = best.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("worst"))
         sure = (F.col("n") >= min(wanted, reachable)) & (F.col("worst") < m * (radius + 1)) | (F.col("n") >= reachable)
         closed = full.where(sure if radius < width else F.lit(True)).select("query").checkpoint()
-        done.append(best.join(closed, "query", "left_semi"))
+        best.join(closed.hint("merge"), "query", "left_semi").write.mode("append").parquet(done)
         bound = F.when(F.col("n") >= wanted, F.col("worst")).otherwise(BITS).alias("worst")
-        open_ = open_.drop("worst").join(closed, "query", "left_anti").join(full.select("query", bound), "query", "left")
+        open_ = open_.drop("worst").join(closed.hint("merge"), "query", "left_anti").join(full.select("query", bound).hint("merge"), "query", "left")
         open_ = open_.fillna(BITS, ["worst"]).checkpoint()
         if open_.isEmpty():
             break
-    every = done[0]
-    for some in done[1:]:
-        every = every.union(some)
+    every = points.sparkSession.read.parquet(done)
     asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
-    near = asked.join(every, "query").where(~F.col("id").eqNullSafe(F.col("query_id")))
+    near = asked.join(every.hint("merge"), "query").where(~F.col("id").eqNullSafe(F.col("query_id")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return near.select("query_id", rank.alias("rank"), F.col("id").alias("neighbour_id"), "distance").where(F.col("rank") <= k)
 

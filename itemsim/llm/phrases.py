@@ -42,7 +42,7 @@ PART_PERCENT = 80
 NO_LANGUAGE = "und"
 
 # Bytes of text in a chunk, and chunk numbers that each task can give.
-CHUNK_BYTES = 3_000_000
+CHUNK_BYTES = 1_500_000
 TASK_BITS = 33
 
 # A-Z in lower case; what ends a phrase becomes a line end, and a tab a space.

@@ -45,6 +45,10 @@ NO_LANGUAGE = "und"
 CHUNK_BYTES = 3_000_000
 TASK_BITS = 33
 
+# Words whose letters are given a value at once, and chunks that Parquet reads and writes at once.
+WORDS_AT_ONCE = 1 << 16
+CHUNKS_AT_ONCE = 2
+
 # A-Z in lower case; what ends a phrase becomes a line end, and a tab a space.
 _PLAIN = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -84,10 +88,14 @@ class ChunkWords:
         self.inside = np.r_[False, (self.raw != 32) & (self.raw != 10), False]
         edges = np.flatnonzero(self.inside[1:] != self.inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.piece = np.cumsum(self.raw == 10)[self.starts]
+        self.piece = np.searchsorted(np.flatnonzero(self.raw == 10), self.starts)
         name = np.frombuffer(f"{lang} ".encode(), np.uint8).astype(np.uint64)
         salt = run_values(name, np.array([0]), np.array([len(name)]))
-        self.values = run_values(self.raw + np.uint64(1), self.starts, self.ends) ^ salt
+        self.values = np.empty(len(self.starts), dtype=np.uint64)
+        for i in range(0, len(self.starts), WORDS_AT_ONCE):
+            starts, ends = self.starts[i : i + WORDS_AT_ONCE], self.ends[i : i + WORDS_AT_ONCE]
+            letters = self.raw[starts[0] : ends[-1]] + np.uint64(1)
+            self.values[i : i + WORDS_AT_ONCE] = run_values(letters, starts - starts[0], ends - starts[0]) ^ salt
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs of ``size`` words start that no cut divides, and their fingerprints."""
@@ -233,7 +241,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = M
 
     ``words`` is the run's number of words.  A row per language without a phrase has the number of all words.
     """
-    chunks = stored(_chunks(docs), "chunks")
+    chunks = stored(_chunks(docs), "chunks", rows_at_once=CHUNKS_AT_ONCE)
     frequent = _frequent(chunks, (1, 2), least)
     if most_words > 2:
         frequent = frequent.union(_frequent(_with_known(chunks, frequent), tuple(range(3, most_words + 1)), least))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,11 @@ from tokenizers import Tokenizer
 # Punctuation that a tokenizer separates from the letters before it and keeps in one piece.
 TAIL = '.,;:!?|"%&$*#()'
 
-# Words kept in the cache, characters looked up at a time, and words encoded in one call.
+# Words kept in the cache, characters looked up at a time, words joined to one text, and such texts encoded in one call.
 CACHE_WORDS = 500_000
 SLICE_CHARS = 4_000_000
-CALL_WORDS = 256
+JOINED_WORDS = 128
+CALL_TEXTS = 32
 
 # Characters that Python takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -75,26 +76,32 @@ class WordEncoder:
 
     def _add_letters(self, words: list[str]) -> None:
         """Encode words of letters, each with or without a space before it, many in one call."""
-        for start in range(0, len(words), CALL_WORDS):
-            some = words[start : start + CALL_WORDS]
-            ids = np.array(self._ids("\n".join(some)), dtype=np.uint32)
-            if self.line_end is None:
-                ends = np.flatnonzero(self.ends_word[ids]) + 1
-                lengths = np.diff(ends, prepend=0)
-            else:
-                cuts = np.flatnonzero(ids == self.line_end)
-                lengths = np.diff(np.r_[-1, cuts, len(ids)]) - 1
-                ids = np.delete(ids, cuts)
-            if len(lengths) == len(some) and lengths.sum() == len(ids):
-                self._add(some, ids, lengths)
-            else:
-                for word in some:
-                    self._add_alone(word)
+        joined = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        for start in range(0, len(joined), CALL_TEXTS):
+            call = joined[start : start + CALL_TEXTS]
+            found = self.tokenizer.encode_batch_fast(["\n".join(some) for some in call], add_special_tokens=False)
+            for some, encoding in zip(call, found, strict=True):
+                self._add_joined(some, np.array(encoding.ids, dtype=np.uint32))
+
+    def _add_joined(self, words: list[str], ids: np.ndarray) -> None:
+        """Put words into the cache, given the ids of a text that has each on a line."""
+        if self.line_end is None:
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            lengths = np.diff(ends, prepend=0)
+        else:
+            line_ends = ids == self.line_end
+            lengths = np.diff(np.r_[-1, np.flatnonzero(line_ends), len(ids)]) - 1
+            ids = ids[~line_ends]
+        if len(lengths) == len(words) and lengths.sum() == len(ids):
+            self._add(words, ids, lengths)
+        else:
+            for word in words:
+                self._add_alone(word)
 
     def _learn(self, words: list[str]) -> None:
         """Give new words a place in the cache."""
         bases = [w.rstrip(TAIL) for w in words]
-        letters = [b.isalpha() or b[:1] == " " and b[1:].isalpha() for b in bases]
+        letters = [b.isalpha() or b[1:].isalpha() and b[0] == " " for b in bases]
         self._add_letters(list(set(compress(bases, letters)).difference(self.index)))
         ended = [(w, b) for w, b, ok in zip(words, bases, letters, strict=True) if ok and w is not b]
         names, bases = zip(*ended, strict=True) if ended else ((), ())
@@ -151,9 +158,14 @@ class WordEncoder:
         apart = set(np.flatnonzero(parts.is_null()).tolist())
         bounds = np.r_[0, np.cumsum(parts.value_lengths().fill_null(0))]
         words = parts.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.index])
-        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[words.indices]
+        # By way of an object array, as pyarrow's own lists take several times as long.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        at = np.fromiter(map(self.index.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(at < 0)
+        learned = distinct[new].tolist()
+        self._learn(learned)
+        at[new] = np.fromiter(map(self.index.__getitem__, learned), np.int64, len(learned))
+        at = at[words.indices]
         if self.unsafe:
             flags = np.zeros(len(self.index), dtype=bool)
             flags[self.unsafe] = True

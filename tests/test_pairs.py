@@ -271,7 +271,9 @@ def test_coded_pairs_are_decoded_without_a_shuffle(spark, ratings):
         plan = sim.all_pairs_similarity(ratings)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    # One shuffle join (the per-user self-join); the pair table meets the
-    # dictionary only through broadcasts.
-    assert plan.count("SortMergeJoin") == 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+    # Ratings are shuffled by user and then, as lists, to the tiles that form and
+    # sum the pairs: nothing is joined or shuffled after that.
+    assert plan.count("SortMergeJoin") == 0
+    assert len(re.findall(r"Exchange (?:hashpartitioning|SinglePartition)", plan)) == 2
+    tiles = plan.index("MapInArrow")
+    assert not re.search("Exchange|Join", plan[:tiles])

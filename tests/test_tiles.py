@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from itemsim.operators import tiles
+from itemsim.operators import similarity, tiles
 from itemsim.operators.pairs import all_pair_moments
 
 
@@ -53,3 +53,9 @@ def test_repeated_and_incomplete_ratings(spark):
     rows = [*_ratings()[:150], ("u1", "005", 4), ("u1", "005", 6), ("u2", None, 3), (None, "005", 3), (None, "006", 3)]
     got = {(r.item_a, r.item_b): list(r)[2:] for r in all_pair_moments(_frame(spark, rows), cell_rows=4).collect()}
     assert got == _moments([r for r in rows if None not in r])
+
+
+@pytest.mark.parametrize("score", ["all_pairs_similarity"])
+def test_scored_pairs_are_not_shuffled(spark, score):
+    plan = getattr(similarity, score)(_frame(spark, _ratings()))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]

@@ -55,7 +55,7 @@ def test_repeated_and_incomplete_ratings(spark):
     assert got == _moments([r for r in rows if None not in r])
 
 
-@pytest.mark.parametrize("score", ["all_pairs_similarity", "cosine_similarity", "pearson_similarity"])
+@pytest.mark.parametrize("score", ["all_pairs_similarity", "cosine_similarity", "pearson_similarity", "jaccard_similarity"])
 def test_scored_pairs_are_not_shuffled(spark, score):
     plan = getattr(similarity, score)(_frame(spark, _ratings()))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("MapInArrow")]

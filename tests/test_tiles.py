@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from itemsim.operators import similarity, tiles
+from itemsim.operators import recommend, similarity, tiles
 from itemsim.operators.pairs import all_pair_moments
 
 
@@ -59,3 +59,15 @@ def test_repeated_and_incomplete_ratings(spark):
 def test_scored_pairs_are_not_shuffled(spark, score):
     plan = getattr(similarity, score)(_frame(spark, _ratings()))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("MapInArrow")]
+
+
+def test_nearest_items_equal_those_of_all_pairs_and_only_they_are_shuffled(spark):
+    ratings = _frame(spark, _ratings())
+    near = defaultdict(list)
+    for r in similarity.jaccard_similarity(ratings).where("n >= 2").collect():
+        near[r.item_a].append((-r.jaccard, r.item_b, r.n))
+        near[r.item_b].append((-r.jaccard, r.item_a, r.n))
+    want = [(i, k, b, -j, n) for i, rows in near.items() for k, (j, b, n) in enumerate(sorted(rows)[:3], 1)]
+    found = recommend.pair_tiles(ratings, similarity.fresh_item_counts(ratings), tiles.nearest_rows(3, 2), tiles.NEAREST_SCHEMA, cell_rows=4)
+    assert found.count() < 2 * similarity.jaccard_similarity(ratings).count()
+    assert sorted(tuple(r) for r in recommend.top_similar_items(ratings, 3).collect()) == sorted(want)

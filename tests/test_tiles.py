@@ -61,6 +61,14 @@ def test_scored_pairs_are_not_shuffled(spark, score):
     assert "Exchange" not in plan[: plan.index("MapInArrow")]
 
 
+def test_only_the_pairs_asked_for_are_scored(spark):
+    ratings = _frame(spark, _ratings())
+    every = {(r.item_a, r.item_b): r for r in similarity.all_pairs_similarity(ratings).collect()}
+    asked = [*list(every)[::50], ("000", "unknown")]
+    some = similarity.all_pairs_similarity(ratings, cell_rows=9, wanted=spark.createDataFrame(asked * 2, "item_a string, item_b string")).collect()
+    assert sorted(some) == sorted(every[pair] for pair in asked[:-1])
+
+
 def test_nearest_items_equal_those_of_all_pairs_and_only_they_are_shuffled(spark):
     ratings = _frame(spark, _ratings())
     near = defaultdict(list)

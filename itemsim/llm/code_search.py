@@ -1,19 +1,17 @@
 """Exact nearest neighbours among 64-bit codes by Hamming distance.
 
-Codes are cut into segments, and every segment has an index of the codes by its
-value.  The search grows a radius: in round ``r`` each query looks up all
-values that differ from its own in exactly ``r`` bits, in every segment.  A
-code not found by then differs in more than ``r`` bits in each of the ``m``
-segments, so in ``m * (r + 1)`` bits at least; a query is finished once its
-k-th best verified distance is below that, and only the others go on.  They
-take along that distance, so that the join drops whatever is farther.
-
-Equal codes are one entry of the index, with their smallest ids; more than
-``k + 1`` of them can never be in one answer.  Equal queries are searched
-once.  Each round is a join on (segment, value) whose results are cut to the
-best ``k + 1`` before they are shuffled, and is checkpointed; what is finished
-goes to the shared folder.  All joins are shuffled ones, so that nothing that
-grows with the data passes through the driver.
+Codes are cut into four segments, and every segment has an index of the codes by
+its value.  The search grows a radius: in round ``r`` a query looks up all values
+that differ from its own in exactly ``r`` bits, in every segment.  A code not
+found by then differs in more than ``r`` bits in each segment, so in
+``4 * (r + 1)`` bits at least; a query is finished once its k-th best distance is
+below that.
+
+The codes are dealt into parts, each with an index of its own, and a query
+searches every part.  A part's index is built and searched within one task, so
+that neither the looked-up values nor the codes they meet are shuffled; only the
+best ``k + 1`` of each part go on.  More than ``k + 1`` equal codes can never be
+in one answer, and equal queries are searched once.
 
 Rows without a vector are not found and find nothing.  Ties in distance go by
 id.  A row is never its own neighbour, but a repeated id may find its other row.
@@ -21,17 +19,24 @@ id.  A row is never its own neighbour, but a repeated id may find its other row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemsim.sources.tables import new_run_dir, shared_dir
+from itemsim.sources.tables import shared_dir
 
 BITS = 64
+SEGMENTS = 4
+WIDTH = BITS // SEGMENTS
+
+# Codes in a part, and queries that search it in one task.
+PART_CODES = 200_000
+PART_QUERIES = 2_000
 
 
 def sign_code(vector: Column) -> Column:
@@ -48,79 +53,70 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, code)
 
 
-def segment_count(rows: int) -> int:
-    """Segments such that a segment has about as many values as there are rows."""
-    return next(m for m in (16, 8, 4, 2) if m == 2 or BITS / m >= np.log2(max(rows, 2)) * 0.9)
+class SegmentIndex:
+    """Codes by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        values = self._values(codes)
+        self.order = [np.argsort(v, kind="stable") for v in values]
+        self.ends = [np.r_[0, np.cumsum(np.bincount(v, minlength=1 << WIDTH))] for v in values]
+
+    @staticmethod
+    def _values(codes: np.ndarray) -> list[np.ndarray]:
+        return [(codes >> np.uint64(s * WIDTH) & np.uint64((1 << WIDTH) - 1)).astype(np.int64) for s in range(SEGMENTS)]
+
+    def nearest(self, query: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and distances of the ``k`` nearest codes; equally near ones by place."""
+        own = self._values(np.array([query]))
+        places, worst = np.empty(0, dtype=np.int64), BITS
+        for radius in range(WIDTH + 1):
+            found = [places]
+            for value, order, ends in zip(own, self.order, self.ends, strict=True):
+                values = value ^ _MASKS[radius]
+                starts, sizes = ends[values], ends[values + 1] - ends[values]
+                met = order[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+                found.append(met[np.bitwise_count(self.codes[met] ^ query) <= worst])
+            places = np.unique(np.concatenate(found))
+            distances = np.bitwise_count(self.codes[places] ^ query).astype(np.int32)
+            best = np.argsort(distances, kind="stable")[:k]
+            places, distances = places[best], distances[best]
+            if len(places) == min(k, len(self.codes)):
+                worst = distances[-1]
+                if worst < SEGMENTS * (radius + 1):
+                    break
+        return places, distances
+
+
+# By radius, the segment values with that many bits set.
+_MASKS = [np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), r)], dtype=np.int64) for r in range(WIDTH + 1)]
 
 
 def nearest_codes(points: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, neighbour_id, distance)``: for each of ``queries (id, code)`` its ``k`` nearest of ``points (id, code)``."""
     shared_dir(points.sparkSession)
     wanted = k + 1
-    by_id = Window.partitionBy("code").orderBy("id")
-    index = (
-        points.where("code is not null")
-        .withColumn("place", F.row_number().over(by_id))
-        .where(F.col("place") <= wanted)
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .checkpoint()
-    )
-    codes, reachable = index.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
-    m = segment_count(codes)
-    width = BITS // m
-
-    def value(code: Column, segment: int) -> Column:
-        return F.shiftrightunsigned(code, segment * width).bitwiseAND(F.lit((1 << width) - 1))
-
-    indexed = index.select(
-        "code", "ids", F.posexplode(F.array(*[value(F.col("code"), s) for s in range(m)])).alias("segment", "value")
-    )
-    open_ = queries.where("code is not null").select(F.col("code").alias("query"), F.lit(BITS).alias("worst")).distinct().checkpoint()
-    best, done = None, new_run_dir(points.sparkSession, "nearest-codes")
-    for radius in range(width + 1):
-        other = F.col("query").bitwiseXOR(F.col("code"))
-        apart = [F.bit_count(value(other, s)) for s in range(m)]
-        # A code is taken where its closest segment is looked up, in the first such segment.
-        first = F.array_position(F.transform(F.array(*apart), lambda d: d <= radius), F.lit(True)) - 1
-        found = (
-            _probes(open_, m, width, radius)
-            .join(indexed.hint("merge"), ["segment", "value"])
-            .where((F.least(*apart) == radius) & (first == F.col("segment")) & (F.bit_count(other) <= F.col("worst")))
-            .select("query", F.bit_count(other).cast("int").alias("distance"), F.explode("ids").alias("id"))
-        )
-        found = found if best is None else found.union(best.join(open_.hint("merge"), "query", "left_semi").select("query", "distance", "id"))
-        order = Window.partitionBy("query").orderBy("distance", "id")
-        best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted).checkpoint()
-        full = best.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("worst"))
-        sure = (F.col("n") >= min(wanted, reachable)) & (F.col("worst") < m * (radius + 1)) | (F.col("n") >= reachable)
-        closed = full.where(sure if radius < width else F.lit(True)).select("query").checkpoint()
-        best.join(closed.hint("merge"), "query", "left_semi").write.mode("append").parquet(done)
-        bound = F.when(F.col("n") >= wanted, F.col("worst")).otherwise(BITS).alias("worst")
-        open_ = open_.drop("worst").join(closed.hint("merge"), "query", "left_anti").join(full.select("query", bound).hint("merge"), "query", "left")
-        open_ = open_.fillna(BITS, ["worst"]).checkpoint()
-        if open_.isEmpty():
-            break
-    every = points.sparkSession.read.parquet(done)
-    asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
-    near = asked.join(every.hint("merge"), "query").where(~F.col("id").eqNullSafe(F.col("query_id")))
+    place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+    known = points.where("code is not null").withColumn("place", place).where(F.col("place") <= wanted).select("id", "code").checkpoint()
+    asked = queries.where("code is not null").select("code").distinct().checkpoint()
+    parts, groups = max(1, math.ceil(known.count() / PART_CODES)), max(1, math.ceil(asked.count() / PART_QUERIES))
+
+    def dealt(rows: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)
+        return rows.select("*", F.pmod(F.xxhash64("code"), F.lit(count)).cast("int").alias(own), every).repartition(parts * groups, "part", "group")
+
+    def search(codes: pa.Table, some: pa.Table) -> pa.Table:
+        codes = codes.take(pc.sort_indices(codes["id"], null_placement="at_start"))
+        index = SegmentIndex(np.asarray(codes["code"]).astype(np.int64).view(np.uint64))
+        found = [index.nearest(q, wanted) for q in np.asarray(some["code"]).astype(np.int64).view(np.uint64)] if len(codes) else []
+        at, distances = (np.concatenate([np.empty(0, t), *(f[i] for f in found)]) for i, t in enumerate((np.int64, np.int32)))
+        query = some["code"].take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]).astype(np.int64)))
+        return pa.table({"query": query, "distance": pa.array(distances), "id": codes["id"].take(pa.array(at))})
+
+    left, right = dealt(known, "part", parts, "group", groups), dealt(asked, "group", groups, "part", parts)
+    id_type = known.schema["id"].dataType.simpleString()
+    near = left.groupBy("part", "group").cogroup(right.groupBy("part", "group")).applyInArrow(search, f"query bigint, distance int, id {id_type}")
+    named = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
+    others = named.join(near.hint("merge"), "query").where(~F.col("id").eqNullSafe(F.col("query_id")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return near.select("query_id", rank.alias("rank"), F.col("id").alias("neighbour_id"), "distance").where(F.col("rank") <= k)
-
-
-def _probes(queries: DataFrame, segments: int, width: int, radius: int) -> DataFrame:
-    """``(query, worst, segment, value)`` for all segment values exactly ``radius`` bits from each query's own."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.uint64)
-        for batch in batches:
-            for code, worst in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = np.array([(code % (1 << BITS)) >> s * width & (1 << width) - 1 for s in range(segments)], dtype=np.uint64)
-                values = (own[:, None] ^ masks).ravel().view(np.int64)
-                place = np.repeat(np.arange(segments, dtype=np.int32), len(masks))
-                own = np.full(len(values), code), np.full(len(values), worst, dtype=np.int32)
-                columns = [pa.array(c) for c in (*own, place, values)]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "worst", "segment", "value"])
-
-    tasks = queries.sparkSession.sparkContext.defaultParallelism
-    return queries.select("query", "worst").repartition(tasks, "query").mapInArrow(run, "query bigint, worst int, segment int, value bigint")
+    return others.select("query_id", rank.alias("rank"), F.col("id").alias("neighbour_id"), "distance").where(F.col("rank") <= k)

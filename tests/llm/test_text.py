@@ -219,6 +219,18 @@ def test_nearest_codes_are_exact(spark):
     assert few.count() == 2
 
 
+def test_nearest_codes_over_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(code_search, "PART_CODES", 60)
+    monkeypatch.setattr(code_search, "PART_QUERIES", 2)
+    rnd = random.Random(4)
+    codes = {i: rnd.getrandbits(64) for i in range(300)}
+    signed = [(i, c - (1 << 64) if c >> 63 else c) for i, c in codes.items()]
+    points = spark.createDataFrame(signed, "id bigint, code bigint")
+    got = {(r.query_id, r.rank): (r.distance, r.neighbour_id) for r in code_search.nearest_codes(points, points.where("id % 50 = 0"), k=4).collect()}
+    near = {q: sorted(((codes[q] ^ c).bit_count(), i) for i, c in codes.items() if i != q)[:4] for q in range(0, 300, 50)}
+    assert got == {(q, k): found for q, rows in near.items() for k, found in enumerate(rows, 1)}
+
+
 def test_toxicity_finds_marked_words_and_nearest_examples_exactly(spark, monkeypatch):
     # "vilefoo" and "grimbar" stand for insults.
     texts = [prose(i, 40) + (f" {['vilefoo', 'grimbar'][i % 2]}x{i % 3} " if i % 4 == 0 else " ") + prose(i + 500, 20) for i in range(400)]

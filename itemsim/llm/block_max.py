@@ -50,6 +50,19 @@ class BlockMaxIndex:
         self.ends = np.r_[0, np.cumsum(np.where(self.row < 0, held, 0))]
         self.examples, self.weights = owner[short].astype(np.int32), weights[short]
 
+    def __getstate__(self) -> dict:
+        """Most of the table is 0, so only the rest is sent to the tasks."""
+        place = np.flatnonzero(self.table)
+        rest = {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
+        return rest | {"shape": self.table.shape, "place": place.astype(np.int32 if self.table.size < 2**31 else np.int64), "value": self.table.ravel()[place]}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, place, value = (state.pop(k) for k in ("shape", "place", "value"))
+        self.__dict__.update(state)
+        self.table = np.zeros(shape, dtype=np.float32)
+        self.table.ravel()[place] = value
+        self.most = np.maximum.reduceat(self.table, np.arange(0, shape[0], self.block), axis=0)
+
     def __len__(self) -> int:
         return len(self.table)
 

@@ -55,7 +55,7 @@ CLOSENESS = 3
 PRIOR_WEIGHT = 0.5
 
 # Bytes of text split into words at once.
-SPLIT_BYTES = 4 << 20
+SPLIT_BYTES = 2 << 20
 
 _WORD = regex.compile(r"\p{L}+")
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -287,3 +288,15 @@ def test_quality_model_learns_shape_and_interaction(spark):
     scored = quality_model.score_quality(odd_frame(spark), model)
     assert scored.count() == len(odd_docs()) and scored.where("score between 0 and 1").count() == len(odd_docs())
     assert quality_model.QualityModel().score(x[:2]).tolist() == [0.5, 0.5]
+
+
+def test_an_index_is_sent_without_the_zeros_of_its_table():
+    rnd = np.random.default_rng(2)
+    sizes = np.full(200, 5)
+    terms = np.concatenate([rnd.choice(100, 5, replace=False) for _ in sizes])
+    index = block_max.BlockMaxIndex(terms, rnd.random(len(terms)), sizes, 100, long_list=2)
+    sent = pickle.dumps(index)
+    assert len(sent) < index.table.nbytes / 2
+    asked = [(np.arange(i, i + 9), np.full(9, 1 / 3)) for i in range(0, 90, 9)]
+    for (at, cosines), (same_at, same) in zip(index.nearest(asked, 4), pickle.loads(sent).nearest(asked, 4), strict=True):
+        assert at.tolist() == same_at.tolist() and cosines.tolist() == same.tolist()

@@ -11,6 +11,7 @@ reaches the k-th best cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -35,36 +36,38 @@ class BlockMaxIndex:
     """Examples as vectors of length one: the terms and weights of each, one example after the other."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int, block: int = BLOCK, long_list: int = LONG_LIST):
-        weights, owner = weights.astype(np.float32), np.repeat(np.arange(len(sizes)), sizes)
+        weights, owner = weights.astype(np.float32, copy=False), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         held = np.bincount(terms, minlength=n_terms)
         frequent = np.flatnonzero(held > long_list)
         self.row = np.full(n_terms, -1, dtype=np.int32)
         self.row[frequent] = np.arange(len(frequent))
-        row = self.row[terms]
-        long = row >= 0
-        self.table = np.zeros((len(sizes), len(frequent)), dtype=np.float32)
-        self.table[owner[long], row[long]] = weights[long]
-        self.block, self.most = block, np.maximum.reduceat(self.table, np.arange(0, len(sizes), block), axis=0)
-        short = np.flatnonzero(~long)
+        self.block, self.shape = block, (len(sizes), len(frequent))
+        long = np.flatnonzero(self.row[terms] >= 0)
+        place = owner[long].astype(np.int64) * len(frequent) + self.row[terms[long]]
+        self.place, self.value = place.astype(np.int32 if len(sizes) * len(frequent) < 2**31 else np.int64), weights[long]
+        del long, place
+        short = np.flatnonzero(self.row[terms] < 0)
         short = short[np.argsort(terms[short], kind="stable")]
         self.ends = np.r_[0, np.cumsum(np.where(self.row < 0, held, 0))]
-        self.examples, self.weights = owner[short].astype(np.int32), weights[short]
+        self.examples, self.weights = owner[short], weights[short]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the frequent terms by example, filled when a text is first compared: where the index is made, nothing needs it."""
+        table = np.zeros(self.shape, dtype=np.float32)
+        table.ravel()[self.place] = self.value
+        return table
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        return np.maximum.reduceat(self.table, np.arange(0, self.shape[0], self.block), axis=0)
 
     def __getstate__(self) -> dict:
         """Most of the table is 0, so only the rest is sent to the tasks."""
-        place = np.flatnonzero(self.table)
-        rest = {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
-        return rest | {"shape": self.table.shape, "place": place.astype(np.int32 if self.table.size < 2**31 else np.int64), "value": self.table.ravel()[place]}
-
-    def __setstate__(self, state: dict) -> None:
-        shape, place, value = (state.pop(k) for k in ("shape", "place", "value"))
-        self.__dict__.update(state)
-        self.table = np.zeros(shape, dtype=np.float32)
-        self.table.ravel()[place] = value
-        self.most = np.maximum.reduceat(self.table, np.arange(0, shape[0], self.block), axis=0)
+        return {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
 
     def __len__(self) -> int:
-        return len(self.table)
+        return self.shape[0]
 
     def _listed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the terms with short lists add to each example's cosine."""

@@ -50,6 +50,9 @@ HELD_STEMS = 200_000
 
 NEAREST = 15
 
+# Labelled examples whose weights are computed at once.
+EXAMPLES_AT_ONCE = 1000
+
 # An example counts by this power of its cosine, so that a near copy outweighs many loosely related texts.
 CLOSENESS = 3
 PRIOR_WEIGHT = 0.5
@@ -91,9 +94,15 @@ class ToxicityModel:
     def add_examples(self, ids: list, labels: np.ndarray, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> None:
         """``terms`` and their ``counts`` of all examples in a row, ``sizes`` being how many each example has."""
         self.ids, self.labels = ids, np.asarray(labels, dtype=float)
-        weights = (1 + np.log(counts)) * self.weights[terms]
-        norms = np.sqrt(np.add.reduceat(weights**2, np.cumsum(sizes) - sizes))
-        self.index = BlockMaxIndex(terms, weights / np.repeat(np.where(norms > 0, norms, 1.0), sizes), sizes, len(self.weights))
+        weights, ends = np.empty(len(terms), dtype=np.float32), np.r_[0, np.cumsum(sizes)]
+        # Some examples at a time, as each step needs a number of 64 bits for every term of theirs.
+        for first in range(0, len(sizes), EXAMPLES_AT_ONCE):
+            some = sizes[first : first + EXAMPLES_AT_ONCE]
+            part = slice(ends[first], ends[first + len(some)])
+            raw = (1 + np.log(counts[part])) * self.weights[terms[part]]
+            norms = np.sqrt(np.add.reduceat(raw**2, np.cumsum(some) - some))
+            weights[part] = raw / np.repeat(np.where(norms > 0, norms, 1.0), some)
+        self.index = BlockMaxIndex(terms, weights, sizes, len(self.weights))
 
     def score(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
         """Score of each text and the ids of the examples it rests on."""
@@ -209,6 +218,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     ids, labels = found["doc_id"].to_pylist(), (np.asarray(found["label"]) > 0).astype(int)
     sizes = np.asarray(pc.list_value_length(found["terms"])).astype(np.int64)
     terms, times = (np.asarray(pc.list_flatten(found[c])) for c in ("terms", "times"))
+    del found
 
     counts = in_toxic, held - in_toxic, toxic, clean
     # A lift below the least one counts for less, however sure it is.

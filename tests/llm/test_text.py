@@ -5,6 +5,7 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -300,3 +301,14 @@ def test_an_index_is_sent_without_the_zeros_of_its_table():
     asked = [(np.arange(i, i + 9), np.full(9, 1 / 3)) for i in range(0, 90, 9)]
     for (at, cosines), (same_at, same) in zip(index.nearest(asked, 4), pickle.loads(sent).nearest(asked, 4), strict=True):
         assert at.tolist() == same_at.tolist() and cosines.tolist() == same.tolist()
+
+
+def test_an_index_is_made_without_its_table():
+    examples, frequent = 4000, 500
+    terms, sizes = np.tile(np.arange(frequent), examples // 40), np.zeros(examples, dtype=np.int64)
+    sizes[::40] = frequent
+    tracemalloc.start()
+    index = block_max.BlockMaxIndex(terms, np.ones(len(terms)), sizes, frequent, long_list=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < index.table.nbytes

@@ -79,3 +79,20 @@ def test_nearest_items_equal_those_of_all_pairs_and_only_they_are_shuffled(spark
     found = recommend.pair_tiles(ratings, similarity.fresh_item_counts(ratings), tiles.nearest_rows(3, 2), tiles.NEAREST_SCHEMA, cell_rows=4)
     assert found.count() < 2 * similarity.jaccard_similarity(ratings).count()
     assert sorted(tuple(r) for r in recommend.top_similar_items(ratings, 3).collect()) == sorted(want)
+
+
+def test_frequent_pairs_are_summed_without_sorting_their_rows(monkeypatch):
+    import numpy as np
+
+    monkeypatch.delattr(tiles, "_summed")
+    users, items = 50, np.arange(6)
+    pairs = tiles._tile_pairs(np.full(users, 6), np.arange(users + 1) * 6, np.tile(items, users), np.tile(items + 1, users), 6, True)
+    got = {(a, b): sums for some in pairs for a, b, sums in zip(some.a.tolist(), some.b.tolist(), some.sums.T.tolist(), strict=True)}
+    want = {(a, b): (1, a + 1, b + 1, (a + 1) ** 2, (b + 1) ** 2, (a + 1) * (b + 1)) for a, b in combinations(range(6), 2)}
+    assert got == {pair: [users * v for v in values] for pair, values in want.items()}
+
+
+def test_overlap_does_not_need_the_sums_of_ratings(spark):
+    # Squares of these ratings add up to more than 64 bits.
+    ratings = _frame(spark, [(f"u{u}", item, -(2**31)) for u in range(3) for item in "ab"])
+    assert [tuple(r) for r in similarity.jaccard_similarity(ratings).collect()] == [("a", "b", 1.0, 3, 3, 3)]

@@ -96,3 +96,4 @@ def test_overlap_does_not_need_the_sums_of_ratings(spark):
     # Squares of these ratings add up to more than 64 bits.
     ratings = _frame(spark, [(f"u{u}", item, -(2**31)) for u in range(3) for item in "ab"])
     assert [tuple(r) for r in similarity.jaccard_similarity(ratings).collect()] == [("a", "b", 1.0, 3, 3, 3)]
+    assert [tuple(r) for r in recommend.top_similar_items(ratings).collect()] == [("a", 1, "b", 1.0, 3), ("b", 1, "a", 1.0, 3)]

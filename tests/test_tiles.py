@@ -97,3 +97,14 @@ def test_overlap_does_not_need_the_sums_of_ratings(spark):
     ratings = _frame(spark, [(f"u{u}", item, -(2**31)) for u in range(3) for item in "ab"])
     assert [tuple(r) for r in similarity.jaccard_similarity(ratings).collect()] == [("a", "b", 1.0, 3, 3, 3)]
     assert [tuple(r) for r in recommend.top_similar_items(ratings).collect()] == [("a", 1, "b", 1.0, 3), ("b", 1, "a", 1.0, 3)]
+
+
+def test_a_rating_takes_two_bytes_or_so_in_each_tile():
+    import numpy as np
+    import pyarrow as pa
+
+    rnd, users, rated, blocks = np.random.default_rng(1), 4000, 50, 10
+    codes = np.concatenate([rnd.choice(20_000, rated, replace=False) for _ in range(users)])
+    lists = [pa.ListArray.from_arrays(pa.array(np.arange(users + 1) * rated, pa.int32()), pa.array(v, pa.int32())) for v in (codes, rnd.integers(1, 11, len(codes)))]
+    dealt = list(tiles._deal(blocks)(iter([pa.RecordBatch.from_arrays(lists, ["codes", "ratings"])])))
+    assert sum(len(packed.as_py()) for batch in dealt for packed in batch["lists"]) < 2.5 * len(codes) * blocks

@@ -56,6 +56,8 @@ class BlockMaxIndex:
         """Weights of the frequent terms by example, filled when a text is first compared: where the index is made, nothing needs it."""
         table = np.zeros(self.shape, dtype=np.float32)
         table.ravel()[self.place] = self.value
+        # The table says it all now.
+        self.place = self.value = None
         return table
 
     @cached_property
@@ -64,7 +66,11 @@ class BlockMaxIndex:
 
     def __getstate__(self) -> dict:
         """Most of the table is 0, so only the rest is sent to the tasks."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
+        state = {k: v for k, v in self.__dict__.items() if k not in ("table", "most")}
+        if self.place is None:
+            state["place"] = np.flatnonzero(self.table)
+            state["value"] = self.table.ravel()[state["place"]]
+        return state
 
     def __len__(self) -> int:
         return self.shape[0]

@@ -57,6 +57,9 @@ EXAMPLES_AT_ONCE = 1000
 CLOSENESS = 3
 PRIOR_WEIGHT = 0.5
 
+# Documents passed on at once, as both sides hold what is passed on.
+KEPT_AT_ONCE = 500
+
 # Bytes of text split into words at once.
 SPLIT_BYTES = 2 << 20
 
@@ -256,7 +259,9 @@ def below_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [score < limit for score, _ in model.score(batch["text"])]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+            for first in range(0, len(batch), KEPT_AT_ONCE):
+                some = batch.slice(first, KEPT_AT_ONCE)
+                clean = [score < limit for score, _ in model.score(some["text"])]
+                yield some.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -312,3 +312,14 @@ def test_an_index_is_made_without_its_table():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < index.table.nbytes
+
+
+def test_used_examples_hold_their_frequent_weights_once():
+    rnd = np.random.default_rng(5)
+    terms = np.concatenate([np.sort(rnd.choice(12, 6, replace=False)) for _ in range(40)])
+    index = block_max.BlockMaxIndex(terms, rnd.random(len(terms)), np.full(40, 6), 12, long_list=2)
+    asked = [(np.arange(12), rnd.random(12))]
+    (at, cosines), = index.nearest(asked, 4)
+    assert index.place is None and index.value is None
+    (same_at, same), = pickle.loads(pickle.dumps(index)).nearest(asked, 4)
+    assert (at.tolist(), cosines.tolist()) == (same_at.tolist(), same.tolist())

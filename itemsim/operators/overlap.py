@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.operators.pairs import pair_join
-from itemsim.sources.tables import shared_dir
+from itemsim.sources.tables import in_even_parts, new_run_dir, shared_dir
 
 # Hash functions, and values per band.  A pair at a similarity of 0.5 agrees on some band in 98 of 100 cases.
 HASHES = 256
 BAND_ROWS = 4
 
+# Raters of one item that a task sums up at most, on average.
+SHARE_RATERS = 500_000
+
 # Pairs are listed from this similarity on.
 LEAST_JACCARD = 0.5
 
@@ -31,13 +34,26 @@ LEAST_JACCARD = 0.5
 MARGIN = 0.08
 
 
-def rater_sets(raters: DataFrame) -> DataFrame:
+def rater_sets(raters: DataFrame, rows: int | None = None) -> DataFrame:
     """``(item_id, k, set_a, set_b, least)`` per item of ``raters (item_id, user_id)``, repeated rows counting once.
 
     ``k`` is the number of raters; with two 64-bit sums ``set_a`` and
     ``set_b`` it tells rater sets apart.  ``least`` are the least hash values.
+    With ``rows``, about how many ``raters`` has, no task looks for repeated
+    rows among more than a bounded share of them.
     """
-    hashed = raters.distinct().select("item_id", F.xxhash64("user_id").alias("u"), F.xxhash64(F.lit(1), "user_id").alias("v"))
+    if rows is not None:
+        raters = in_even_parts(raters, rows, "item_id", "user_id")
+    stored = f"{new_run_dir(raters.sparkSession, 'raters')}/rows"
+    raters.distinct().write.parquet(stored)
+    hashed = raters.sparkSession.read.parquet(stored).select("item_id", F.xxhash64("user_id").alias("u"), F.xxhash64(F.lit(1), "user_id").alias("v"))
+    # An item's entry is long, so each task gets all raters of few items, and only a share of a very popular item's.
+    k = hashed.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    popular = k.where(F.col("raters") > SHARE_RATERS).select("item_id", F.ceil(F.col("raters") / SHARE_RATERS).alias("shares"))
+    share = F.pmod(F.col("u"), F.coalesce("shares", F.lit(1))).alias("share")
+    # One row at most for each SHARE_RATERS raters.
+    shared = hashed.join(F.broadcast(popular), "item_id", "left").select("item_id", "u", "v", share)
+    hashed = in_even_parts(shared, hashed.count(), "item_id", "share")
     least = [F.min(F.shiftright(F.xxhash64("u", F.lit(i)), 32).cast("int")).alias(f"h{i}") for i in range(HASHES)]
     summed = hashed.groupBy("item_id").agg(F.count(F.lit(1)).alias("k"), F.bit_xor("u").alias("set_a"), F.bit_xor("v").alias("set_b"), *least)
     return summed.select("item_id", "k", "set_a", "set_b", F.array(*[f"h{i}" for i in range(HASHES)]).alias("least"))
@@ -50,15 +66,15 @@ def estimated_jaccard(a: Column, b: Column, size_a: Column, size_b: Column) -> C
     return common / (size_a + size_b - common)
 
 
-def overlap_candidates(raters: DataFrame, least_jaccard: float = LEAST_JACCARD) -> DataFrame:
+def overlap_candidates(raters: DataFrame, least_jaccard: float = LEAST_JACCARD, rows: int | None = None) -> DataFrame:
     """``(item_a, item_b, approx_jaccard)``: pairs of items whose rater sets have about ``least_jaccard`` or more in common.
 
-    ``raters`` holds ``(item_id, user_id)``.  Estimates are within 0.1 of the
+    ``raters`` holds ``(item_id, user_id)``, about ``rows`` rows if given.  Estimates are within 0.1 of the
     exact value in over 95 of 100 pairs; pairs a little below the limit may be
     listed as well.  ``item_a < item_b`` in binary text order.
     """
     shared_dir(raters.sparkSession)
-    items = rater_sets(raters).withColumn("set_id", F.xxhash64("k", "set_a", "set_b")).checkpoint()
+    items = rater_sets(raters, rows).withColumn("set_id", F.xxhash64("k", "set_a", "set_b")).checkpoint()
     sets = items.groupBy("set_id").agg(F.first("k").alias("k"), F.first("least").alias("least")).checkpoint()
     members = items.select("set_id", "item_id")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.operators.joins import broadcast_if_small
-from itemsim.sources.tables import shared_dir
+from itemsim.sources.tables import in_even_parts, shared_dir
 
 # Items in each list, and ratings at the overall mean that each item's own are averaged with.
 LISTED = 10
@@ -32,17 +32,21 @@ def best_by_genre(ratings: DataFrame, catalog: DataFrame, count: int = LISTED, m
     return scored.withColumn("rank", rank).where(F.col("rank") <= count).select("genre", "rank", "item_id", "title", "rating_count", "score")
 
 
-def trending_items(stamped: DataFrame, catalog: DataFrame, count: int = LISTED) -> DataFrame:
+def trending_items(stamped: DataFrame, catalog: DataFrame, count: int = LISTED, rows: int | None = None) -> DataFrame:
     """``(month, rank, item_id, title, raters, previous)``: for each month the items that gained the most raters.
 
     ``stamped`` holds ``(user_id, item_id, stamp)``, the stamp in Unix seconds;
     months are those of UTC.  A user counts once per item and month.
     ``previous`` is the number of the month before, equal gains go by
-    ``item_id``, and ``title`` is NULL for items that ``catalog`` lacks.
+    ``item_id``, and ``title`` is NULL for items that ``catalog`` lacks.  With
+    ``rows``, about how many ``stamped`` has, no task looks for repeated users
+    among more than a bounded share of them.
     """
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("stamp") / 86400).cast("int"))
-    active = stamped.select(F.trunc(day, "month").alias("month"), "item_id", "user_id").distinct()
-    raters = active.groupBy("month", "item_id").agg(F.count(F.lit(1)).alias("raters"))
+    active = stamped.select(F.trunc(day, "month").alias("month"), "item_id", "user_id")
+    if rows is not None:
+        active = in_even_parts(active, rows, "month", "item_id", "user_id")
+    raters = active.distinct().groupBy("month", "item_id").agg(F.count(F.lit(1)).alias("raters"))
     # A few rows per item: one for each month.
     earlier = Window.partitionBy("item_id").orderBy("month")
     follows = F.lag("month").over(earlier) == F.add_months("month", -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from itemsim.operators.latest import first_and_last_by_key, latest_by_key
 from itemsim.operators.repair import repaired_ratings, store_differences, unknown_items
 from itemsim.sources.sinks import created_flag, save_table_if_absent
-from itemsim.sources.tables import new_run_dir, read_log, read_table
+from itemsim.sources.tables import in_even_parts, new_run_dir, read_log, read_table
 from itemsim.sources.text_logs import (
     MOVIE_QUARANTINE_SQL,
     RATING_QUARANTINE_SQL,
@@ -25,11 +25,15 @@ from itemsim.sources.text_logs import (
 )
 
 
-def current_ratings_from_lines(lines: DataFrame) -> DataFrame:
-    """``(user_id, item_id, rating)``: the last valid line per user and item."""
-    return latest_by_key(
-        parse_rating_text(lines), ["user_id", "item_id"], "line_no", ["rating"], keep_order=False
-    )
+def current_ratings_from_lines(lines: DataFrame, rows: int | None = None) -> DataFrame:
+    """``(user_id, item_id, rating)``: the last valid line per user and item.
+
+    With ``rows``, about how many ``lines`` has, no task compares more than a bounded share of them.
+    """
+    rated = parse_rating_text(lines)
+    if rows is not None:
+        rated = in_even_parts(rated, rows, "user_id", "item_id")
+    return latest_by_key(rated, ["user_id", "item_id"], "line_no", ["rating"], keep_order=False)
 
 
 def catalog_from_lines(lines: DataFrame) -> DataFrame:

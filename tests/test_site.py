@@ -2,12 +2,15 @@
 
 import datetime
 import random
+import re
 from itertools import combinations
 
 import pytest
 
 from itemsim.operators import charts, overlap, recommend, repair
 from itemsim.plans import publishing
+from itemsim.plans.ingest import current_ratings_from_lines
+from itemsim.sources import tables
 from itemsim.sources.text_logs import parse_rating_lines, parse_rating_stamps
 from tests.conftest import lines_df
 
@@ -63,6 +66,30 @@ def test_trending_months_are_those_of_utc(spark):
     assert got == {(december, 1, "a", "A", 1, 0), (january, 1, "a", "A", 3, 1), (january, 2, "b", None, 1, 0)}
 
 
+def test_grouping_a_log_takes_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_ROWS", 50)
+    lines = lines_df(spark, [f"u{n}::{n % 7}::5::1577836800" for n in range(1000)])
+    catalog = spark.createDataFrame([("1", "One")], "item_id string, title string")
+    grouped = {
+        "month": charts.trending_items(parse_rating_stamps(lines), catalog, rows=1000),
+        "user_id": current_ratings_from_lines(lines, 1000),
+        "share": overlap.rater_sets(parse_rating_lines(lines).select("item_id", "user_id"), 1000),
+    }
+    for key, found in grouped.items():
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\([^)]*\b{key}#[^)]*, 20\), REPARTITION_BY_NUM", plan), plan
+    assert grouped["user_id"].count() == 1000 and grouped["month"].count() == 7
+    assert {r.k for r in grouped["share"].collect()} == {142, 143}
+
+
+def test_popular_items_are_summed_up_in_shares(spark, monkeypatch):
+    raters = spark.createDataFrame([(f"{n % 3 // 2}", f"u{n}") for n in range(300)] * 2, "item_id string, user_id string")
+    whole = sorted(map(tuple, overlap.rater_sets(raters).collect()))
+    monkeypatch.setattr(overlap, "SHARE_RATERS", 30)
+    assert sorted(map(tuple, overlap.rater_sets(raters, 600).collect())) == whole
+    assert [row[1] for row in whole] == [200, 100]
+
+
 def test_repaired_ids(spark):
     lines = ["u::42::1", "u::0000042::2", "v::0000042::3", "v::42::4", "w::7::5", "w::007::6", "w::0000008::7", "x::8::8", "x::+8::9"]
     catalog = spark.createDataFrame([("0000042",), ("8",), ("0000008",)], "item_id string")
